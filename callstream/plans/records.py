@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from callstream.functions.json import decode_json, is_integer_text, normalize_json, schema_from_sample
 from callstream.functions.text import clean_phones, format_epoch_ms
 from callstream.operators import calls as ops
+from callstream.operators.sequence import number_records
 from callstream.operators.windows import aggregate_columns as aggregate_by
 from callstream.session import run_folder, use_utc
 from callstream.sinks.files import read_written, write_lines, write_table
@@ -214,3 +215,14 @@ def sql_over_feed_view(
     fields = schema_from_sample(sample).fieldNames()
     decoded.select(*fields, "arrived_at").createOrReplaceTempView(view)
     return spark.sql(statement)
+
+
+def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every call-feed line with seq = 1..n in ascending record_id order, no gaps or repeats.
+
+    Numbering is range-partitioned on record_id (see ``number_records``), so
+    no single task sees all rows and the result does not depend on how the
+    input is partitioned.
+    """
+    lines = _feed(spark, tables_dir).select("record_id", "value")
+    return number_records(lines, "record_id", name="seq").select("seq", "record_id", "value")
