@@ -148,3 +148,10 @@ def generate_agent_status_feed(
     result = read_written(spark, staged)
     write_lines(result, ops.agent_status_json(), out_dir or run_folder(spark, "generated_agent_status_jsonl"))
     return result
+
+
+# Reference SQL (DuckDB) for the pools at the default percent of 100, where every key is available.
+PHONE_KEY_POOL_SQL = """
+SELECT DISTINCT translate(value, ' ()-', '') AS phone, true AS available
+FROM phone_book WHERE translate(value, ' ()-', '') <> ''"""
+AGENT_KEY_POOL_SQL = "SELECT DISTINCT value AS agent_id, true AS available FROM agent_roster WHERE value <> ''"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callstream.functions.text import STATUS_TIME_PATTERN, TIME_TEXT_PATTERN, parse_time_text
 from callstream.operators import calls as ops
 from callstream.operators.joins import interval_join
-from callstream.plans.records import typed_call_rows
+from callstream.plans.records import TYPED_CALLS_CTE, typed_call_rows
 from callstream.session import run_folder, use_utc
 from callstream.sinks.files import read_written, write_table
 from callstream.sources.tables import read_table
@@ -74,7 +74,7 @@ def validate_lifecycle_events(spark: SparkSession, tables_dir: str, out_dir: str
 
 def clean_status() -> Column:
     """Busy or Available when the status, trimmed and in any case, is one of them."""
-    s = F.lower(F.trim(F.col("status")))
+    s = F.lower(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
     return F.when(s == "busy", F.lit(ops.BUSY)).when(s == "available", F.lit(ops.AVAILABLE))
 
 
@@ -139,3 +139,84 @@ def pickup_join(spark: SparkSession, tables_dir: str, bound_ms: int = 2000) -> D
     calls = pickup_calls(typed_call_rows(spark, tables_dir))
     busy = busy_events(read_table(spark, tables_dir, "agent_status"))
     return match_pickups(calls, busy, bound_ms)
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+
+# Each event's time in the column of its exact label.
+SPREAD_EVENTS_SQL = """
+SELECT event_no, phone_nbr, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
+       CASE WHEN event = 'Enter' THEN time_stamp_long END AS enter,
+       CASE WHEN event = 'Handling' THEN time_stamp_long END AS handling,
+       CASE WHEN event = 'Ended' THEN time_stamp_long END AS ended
+FROM lifecycle_feed"""
+
+
+def _rebuild_sql(window_ms: str, where: str) -> str:
+    return f"""
+SELECT phone_nbr,
+       max(CASE WHEN event = 'Handling' THEN time_stamp_long END)
+         - max(CASE WHEN event = 'Enter' THEN time_stamp_long END) AS waiting_time,
+       max(CASE WHEN event = 'Ended' THEN time_stamp_long END)
+         - max(CASE WHEN event = 'Handling' THEN time_stamp_long END) AS duration
+FROM lifecycle_feed
+WHERE {where}
+GROUP BY phone_nbr, floor({window_ms} / 5000)"""
+
+
+# Calls rebuilt per phone and 5-second arrival window.
+REBUILD_CALLS_SQL = _rebuild_sql("epoch_ms(arrived_at)", "phone_nbr IS NOT NULL")
+# Calls rebuilt per phone and 5-second window of the event time.
+REBUILD_CALLS_EVENT_TIME_SQL = _rebuild_sql("time_stamp_long", "phone_nbr IS NOT NULL AND time_stamp_long IS NOT NULL")
+# Rows a stream with a 5-second watermark emits after reading the whole feed.
+REBUILD_CALLS_STREAM_SQL = _rebuild_sql(
+    "epoch_ms(arrived_at)",
+    "phone_nbr IS NOT NULL",
+) + """
+HAVING (floor(epoch_ms(any_value(arrived_at)) / 5000) + 1) * 5000
+       <= (SELECT epoch_ms(max(arrived_at)) FROM lifecycle_feed) - 5000"""
+
+# Verdict of each lifecycle event and its first failed check.
+VALIDATE_LIFECYCLE_EVENTS_SQL = """
+SELECT event_no, reason IS NULL AS valid, reason FROM (
+    SELECT event_no,
+           CASE WHEN event IS NULL OR event NOT IN ('Enter', 'Handling', 'Ended') THEN 'label'
+                WHEN phone_nbr IS NULL OR NOT regexp_full_match(phone_nbr, '[0-9]{10}') THEN 'phone'
+                WHEN time_stamp_long IS NULL THEN 'time' END AS reason
+    FROM lifecycle_feed)"""
+
+
+def _duck_parse_time(text: str, pattern: str) -> str:
+    """DuckDB: time text matching ``pattern`` (a T allowed for the space), fraction padded to ms."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN "
+        f"try_strptime(substr({text}, 1, 10) || ' ' || substr({text}, 12, 8), '%Y-%m-%d %H:%M:%S') "
+        f"+ to_milliseconds(CASE WHEN length({text}) > 19 THEN CAST(rpad(substr({text}, 21), 3, '0') AS BIGINT) "
+        f"ELSE 0 END) END"
+    )
+
+
+# Agent status events with a clean label and parsed time, and their validity.
+DECODE_AGENT_STATUS_SQL = f"""
+SELECT status_no, id, status_clean, event_at, phone_nbr,
+       status_clean IS NOT NULL AND event_at IS NOT NULL AND id IS NOT NULL AND phone_nbr IS NOT NULL AS valid
+FROM (
+    SELECT status_no, id, phone_nbr,
+           CASE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) WHEN 'busy' THEN 'Busy'
+                WHEN 'available' THEN 'Available' END AS status_clean,
+           {_duck_parse_time('time_stamp', r'\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,3})?')} AS event_at
+    FROM agent_status)"""
+
+
+def _pickup_join_sql() -> str:
+    busy_at = _duck_parse_time("time_stamp", r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}")
+    return f"""WITH {TYPED_CALLS_CTE},
+l AS (SELECT record_id, phone, handling_ms FROM typed WHERE phone IS NOT NULL AND handling_ms IS NOT NULL),
+r AS (SELECT * FROM (SELECT id AS agent_id, phone_nbr, {busy_at} AS busy_at FROM agent_status
+                     WHERE status = 'Busy' AND phone_nbr IS NOT NULL) WHERE busy_at IS NOT NULL)
+SELECT l.record_id, l.phone, l.handling_ms, r.agent_id, r.busy_at
+FROM l LEFT JOIN r ON l.phone = r.phone_nbr AND epoch_ms(r.busy_at) - l.handling_ms BETWEEN 0 AND 2000"""
+
+
+# Calls left-joined to Busy events of their phone within two seconds after pickup.
+PICKUP_JOIN_SQL = _pickup_join_sql()

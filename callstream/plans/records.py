@@ -226,3 +226,155 @@ def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _feed(spark, tables_dir).select("record_id", "value")
     return number_records(lines, "record_id", name="seq").select("seq", "record_id", "value")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) for the typed call feed.
+# A line is one JSON object when it parses and its top value is an object; a
+# repeated key keeps its last value; integers are JSON integers or integer text.
+TYPED_CALLS_CTE = """
+framed AS (
+    SELECT record_id, arrived_at, value,
+           coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS json_ok
+    FROM call_feed
+),
+fields AS (
+    SELECT f.record_id, e.key, arg_max(e.value, e.id) AS v, arg_max(e.type, e.id) AS t
+    FROM (SELECT record_id, value FROM framed WHERE json_ok) AS f, json_each(f.value) AS e
+    WHERE e.key IN ('PhoneNbr', 'CompanyID', 'Operators', 'Enter', 'Handling', 'Ended')
+    GROUP BY f.record_id, e.key
+),
+typed_fields AS (
+    SELECT record_id, key,
+           CASE WHEN t = 'VARCHAR' THEN v ->> '$' END AS s,
+           CASE WHEN t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(CAST(v AS VARCHAR) AS BIGINT)
+                WHEN t = 'VARCHAR' AND regexp_full_match(v ->> '$', '[+-]?[0-9]+')
+                THEN TRY_CAST(v ->> '$' AS BIGINT) END AS n
+    FROM fields
+),
+calls AS (
+    SELECT fr.record_id, make_timestamp(epoch_us(fr.arrived_at)) AS arrived_at, fr.value, fr.json_ok,
+           max(CASE WHEN key = 'PhoneNbr' THEN s END) AS phone,
+           max(CASE WHEN key = 'CompanyID' THEN n END) AS company_id,
+           max(CASE WHEN key = 'Operators' THEN n END) AS operators,
+           max(CASE WHEN key = 'Enter' THEN n END) AS enter_ms,
+           max(CASE WHEN key = 'Handling' THEN n END) AS handling_ms,
+           max(CASE WHEN key = 'Ended' THEN n END) AS ended_ms
+    FROM framed AS fr LEFT JOIN typed_fields USING (record_id)
+    GROUP BY fr.record_id, fr.arrived_at, fr.value, fr.json_ok
+),
+typed AS (
+    SELECT record_id, arrived_at, phone, company_id, operators, enter_ms, handling_ms, ended_ms,
+           phone IS NOT NULL AND company_id IS NOT NULL AND operators IS NOT NULL
+           AND enter_ms IS NOT NULL AND handling_ms IS NOT NULL AND ended_ms IS NOT NULL AS valid
+    FROM calls WHERE json_ok
+)
+"""
+
+# Typed rows of the lines that are one JSON object.
+DECODE_CALLS_TYPED_SQL = f"WITH {TYPED_CALLS_CTE} SELECT * FROM typed"
+
+# Wait and call length in minutes for every line.
+CALL_DURATIONS_SQL = f"""WITH {TYPED_CALLS_CTE}
+SELECT record_id, (handling_ms - enter_ms) / 60000 AS waiting_time, (ended_ms - handling_ms) / 60000 AS duration
+FROM calls"""
+
+# Number of lines.
+COUNT_RECORDS_SQL = "SELECT count(*) AS records FROM call_feed"
+
+# Latest instants per company.
+AGGREGATE_COLUMNS_SQL = f"""WITH {TYPED_CALLS_CTE}
+SELECT company_id, max(enter_ms) AS max_enter_ms, max(handling_ms) AS max_handling_ms, max(ended_ms) AS max_ended_ms
+FROM typed GROUP BY company_id"""
+
+# Lifecycle events of each call.
+CALLS_TO_EVENTS_SQL = f"""WITH {TYPED_CALLS_CTE}
+SELECT * FROM (
+    SELECT record_id, phone, 'Enter' AS event, enter_ms AS event_ms FROM typed
+    UNION ALL SELECT record_id, phone, 'Handling', handling_ms FROM typed
+    UNION ALL SELECT record_id, phone, 'Ended', ended_ms FROM typed
+) WHERE event_ms IS NOT NULL"""
+
+# Calls rebuilt from their events by record_id.
+CALLS_EVENTS_ROUNDTRIP_SQL = f"""WITH {TYPED_CALLS_CTE}
+SELECT record_id, handling_ms - enter_ms AS waiting_time, ended_ms - handling_ms AS duration
+FROM typed WHERE enter_ms IS NOT NULL OR handling_ms IS NOT NULL OR ended_ms IS NOT NULL"""
+
+# Call in progress at 2026-03-16 12:00:00 UTC that ends first.
+NEXT_CALL_TO_END_SQL = f"""WITH {TYPED_CALLS_CTE}
+SELECT record_id, phone, company_id, handling_ms, ended_ms FROM typed
+WHERE handling_ms <= 1773662400000 AND 1773662400000 < ended_ms
+ORDER BY ended_ms, record_id LIMIT 1"""
+
+
+def _duck_time_text(ms: str) -> str:
+    return (
+        f"CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 THEN "
+        f"regexp_replace(strftime(make_timestamp({ms} * 1000), '%Y-%m-%d %H:%M:%S.%g'), '0{{1,2}}$', '') END"
+    )
+
+
+# Call instants as UTC text with a trimmed millisecond fraction.
+FORMAT_CALL_TIMES_SQL = f"""WITH {TYPED_CALLS_CTE}
+SELECT record_id, {_duck_time_text('enter_ms')} AS enter_text, {_duck_time_text('handling_ms')} AS handling_text,
+       {_duck_time_text('ended_ms')} AS ended_text
+FROM typed"""
+
+# Phone list with spaces, parentheses and dashes removed.
+PHONE_LIST_CLEANUP_SQL = "SELECT line_no, translate(value, ' ()-', '') AS value FROM phone_book"
+
+# The call feed, unchanged.
+REBALANCE_FEED_SQL = "SELECT record_id, topic, make_timestamp(epoch_us(arrived_at)) AS arrived_at, value FROM call_feed"
+
+# Lines numbered in record_id order.
+NUMBER_LINES_SQL = "SELECT row_number() OVER (ORDER BY record_id) AS seq, record_id, value FROM call_feed"
+
+# Per decoded text field: non-null values and values that are not integer text.
+INTEGER_FIELD_CHECK_SQL = """
+WITH framed AS (
+    SELECT record_id, value,
+           coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS json_ok
+    FROM call_feed
+),
+fields AS (
+    SELECT f.record_id, e.key, arg_max(e.value, e.id) AS v, arg_max(e.type, e.id) AS t
+    FROM (SELECT record_id, value FROM framed WHERE json_ok) AS f, json_each(f.value) AS e
+    WHERE e.key IN ('PhoneNbr', 'CompanyID', 'Operators', 'Enter', 'Handling', 'Ended')
+    GROUP BY f.record_id, e.key
+),
+texts AS (
+    SELECT key AS field,
+           CASE WHEN t = 'VARCHAR' THEN v ->> '$' WHEN t = 'NULL' THEN NULL ELSE CAST(v AS VARCHAR) END AS s
+    FROM fields
+),
+names AS (SELECT unnest(['CompanyID', 'Ended', 'Enter', 'Handling', 'Operators', 'PhoneNbr']) AS field)
+SELECT n.field, count(s) AS non_null,
+       count(s) FILTER (WHERE NOT (regexp_full_match(s, '[+-]?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL)) AS bad,
+       count(s) FILTER (WHERE NOT (regexp_full_match(s, '[+-]?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL)) = 0
+           AS all_integer
+FROM names AS n LEFT JOIN texts AS x USING (field)
+GROUP BY n.field"""
+
+# Busy and Available events of agents named in a nested Meta object.
+CALLS_TO_AGENT_STATUS_SQL = f"""WITH {TYPED_CALLS_CTE},
+meta AS (
+    SELECT f.record_id, arg_max(e.value, e.id) AS m, arg_max(e.type, e.id) AS mt
+    FROM (SELECT record_id, value FROM framed WHERE json_ok) AS f, json_each(f.value) AS e
+    WHERE e.key = 'Meta' GROUP BY f.record_id
+),
+agents AS (
+    SELECT record_id, CASE WHEN mt = 'OBJECT' AND json_type(m, '$.agent') = 'VARCHAR' THEN m ->> '$.agent' END AS agent
+    FROM meta
+)
+SELECT * FROM (
+    SELECT c.record_id, a.agent AS id, 'Busy' AS status, {_duck_time_text('c.handling_ms')} AS time_stamp,
+           c.phone AS phone_nbr
+    FROM typed AS c JOIN agents AS a USING (record_id) WHERE a.agent IS NOT NULL AND c.handling_ms IS NOT NULL
+    UNION ALL
+    SELECT c.record_id, a.agent, 'Available', {_duck_time_text('c.ended_ms')}, c.phone
+    FROM typed AS c JOIN agents AS a USING (record_id) WHERE a.agent IS NOT NULL AND c.ended_ms IS NOT NULL
+)"""
+
+# Every line's text, as relays and topic consumers must deliver them.
+FEED_LINES_SQL = "SELECT value FROM call_feed"
+# Every line's text with its record_id.
+FEED_RECORDS_SQL = "SELECT record_id, value FROM call_feed"
