@@ -41,14 +41,17 @@ def _col(c: Column | str) -> Column:
 def one_json_value(text: Column | str) -> Column:
     """True when ``text`` is exactly one JSON value, optionally padded with white space.
 
-    ``[text]`` must be an array of one element and ``[text,0]`` one of two. A
-    second value, trailing text or a bracket that closes the array early makes
-    one of the two lengths differ; invalid JSON makes them null.
+    ``[text,0]`` must be an array of two elements: a second value or trailing
+    text makes it longer or invalid (null). Text holding a ``]`` could close
+    the array early and hide what follows, so for it ``[text]`` must also be an
+    array of exactly one element; an early close gives both arrays the same
+    length. Each test is one tokenizer pass without building values.
     """
     t = _col(text)
     one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
     two = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    closes_early = F.instr(t, "]") > 0
+    return F.coalesce((two == 2) & F.when(closes_early, one == 1).otherwise(F.lit(True)), F.lit(False))
 
 
 def starts_object(text: Column | str) -> Column:

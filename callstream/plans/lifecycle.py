@@ -10,7 +10,7 @@ from callstream.operators import calls as ops
 from callstream.operators.joins import interval_join
 from callstream.plans.records import TYPED_CALLS_CTE, typed_call_rows
 from callstream.session import run_folder, use_utc
-from callstream.sinks.files import read_written, write_table
+from callstream.sinks.files import read_written
 from callstream.sources.tables import read_table
 
 # A phone number as the feeds carry it: exactly ten ASCII digits.
@@ -47,6 +47,10 @@ def rebuild_calls_event_time(spark: SparkSession, tables_dir: str, window: str =
     return ops.rebuild_calls(ops.spread_events(timed), time_col="event_at", window=window)
 
 
+def _output_name() -> Column:
+    return F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
+
+
 def lifecycle_reason() -> Column:
     """First failed check of a lifecycle event: label, phone or time; null when valid."""
     return (
@@ -59,17 +63,16 @@ def lifecycle_reason() -> Column:
 def validate_lifecycle_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check label, phone and time of each event; write clean rows and a quarantine.
 
-    Both outputs keep all input columns; the returned rows give each event's
-    verdict and the name of its first failed check.
+    One pass writes a Parquet table split by ``output``: ``output=clean`` is
+    the clean table and ``output=quarantine`` the quarantine, both with all
+    input columns (and ``reason``). The returned rows give each event's verdict and
+    the name of its first failed check.
     """
     checked = _lifecycle(spark, tables_dir).withColumn("reason", lifecycle_reason())
     out = out_dir or run_folder(spark, "lifecycle_checked")
-    write_table(checked, f"{out}/checked")
-    result = read_written(spark, f"{out}/checked")
-    columns = [c for c in result.columns if c != "reason"]
-    write_table(result.where(F.col("reason").isNull()).select(*columns), f"{out}/clean")
-    write_table(result.where(F.col("reason").isNotNull()).select(*columns, "reason"), f"{out}/quarantine")
-    return result.select("event_no", F.col("reason").isNull().alias("valid"), "reason")
+    verdict = checked.withColumn("valid", F.col("reason").isNull()).withColumn("output", _output_name())
+    verdict.write.partitionBy("output").parquet(out)
+    return read_written(spark, out).select("event_no", "valid", "reason")
 
 
 def clean_status() -> Column:
@@ -79,7 +82,11 @@ def clean_status() -> Column:
 
 
 def decode_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate agent status events: clean the label, parse the time, quarantine failures."""
+    """Validate agent status events: clean the label, parse the time, quarantine failures.
+
+    One pass writes a Parquet table split by ``output`` (``clean`` or
+    ``quarantine``).
+    """
     use_utc(spark)
     status = read_table(spark, tables_dir, "agent_status")
     decoded = status.select(
@@ -96,10 +103,8 @@ def decode_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | Non
         & F.col("phone_nbr").isNotNull()
     )
     out = out_dir or run_folder(spark, "agent_status_checked")
-    write_table(decoded.withColumn("valid", valid), f"{out}/decoded")
-    result = read_written(spark, f"{out}/decoded")
-    write_table(result.where(~F.col("valid")), f"{out}/quarantine")
-    return result
+    decoded.withColumn("valid", valid).withColumn("output", _output_name()).write.partitionBy("output").parquet(out)
+    return read_written(spark, out).select("status_no", "id", "status_clean", "event_at", "phone_nbr", "valid")
 
 
 def pickup_calls(typed: DataFrame) -> DataFrame:

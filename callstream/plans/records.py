@@ -19,7 +19,7 @@ from callstream.operators.sequence import number_records
 from callstream.operators.windows import aggregate_columns as aggregate_by
 from callstream.session import run_folder, use_utc
 from callstream.sinks.files import read_written, write_lines, write_table
-from callstream.sources.tables import read_table
+from callstream.sources.tables import read_table, spread_input
 
 TYPED_COLUMNS = (
     "record_id",
@@ -34,9 +34,10 @@ TYPED_COLUMNS = (
 )
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "call_feed")
+    feed = read_table(spark, tables_dir, "call_feed")
+    return spread_input(feed) if spread else feed
 
 
 def decode_by_sample(spark: SparkSession, tables_dir: str, sample: str = ops.SHIPPED_SAMPLE) -> DataFrame:
@@ -47,7 +48,7 @@ def decode_by_sample(spark: SparkSession, tables_dir: str, sample: str = ops.SHI
     that is not exactly one JSON object. record_id and arrived_at are carried.
     """
     schema = schema_from_sample(sample)
-    return decode_json(_feed(spark, tables_dir), schema, keep=("record_id", "arrived_at"), flag=None)
+    return decode_json(_feed(spark, tables_dir, spread=True), schema, keep=("record_id", "arrived_at"), flag=None)
 
 
 def split_typed_calls(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,25 +64,32 @@ def split_typed_calls(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decode_calls_typed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and type the call feed; set aside lines that are not one JSON object.
 
-    Writes the typed rows to ``<out_dir>/typed`` and the quarantine
-    (record_id, value, reason) to ``<out_dir>/quarantine`` as Parquet tables,
-    then returns the typed table.
+    One pass over the feed writes both outputs as one Parquet table split by
+    ``output``: ``output=typed`` holds the typed rows, ``output=quarantine``
+    the other lines with their text (``value``) and a ``reason``. Returns the
+    typed rows, read back from the table.
     """
-    typed, quarantine = split_typed_calls(_feed(spark, tables_dir))
+    decoded = ops.decode_calls(_feed(spark, tables_dir, spread=True), keep=("record_id", "arrived_at", "value"))
+    bad = ~F.col("json_ok")
+    table = decoded.select(
+        *TYPED_COLUMNS,
+        F.when(bad, F.col("value")).alias("value"),
+        F.when(bad, ops.quarantine_reason("value")).alias("reason"),
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("typed")).alias("output"),
+    )
     out = out_dir or run_folder(spark, "decode_calls_typed")
-    write_table(typed, f"{out}/typed")
-    write_table(quarantine, f"{out}/quarantine")
-    return read_written(spark, f"{out}/typed")
+    table.write.partitionBy("output").parquet(out)
+    return read_written(spark, out).where(F.col("output") == "typed").select(*TYPED_COLUMNS)
 
 
 def typed_call_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the lines that are one JSON object (no quarantine written)."""
-    return split_typed_calls(_feed(spark, tables_dir))[0]
+    return split_typed_calls(_feed(spark, tables_dir, spread=True))[0]
 
 
 def call_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wait and call length in minutes for every line; bad input gives null."""
-    return ops.call_durations(ops.decode_calls(_feed(spark, tables_dir)))
+    return ops.call_durations(ops.decode_calls(_feed(spark, tables_dir, spread=True)))
 
 
 def call_durations_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +123,7 @@ def integer_field_check(spark: SparkSession, tables_dir: str, sample: str = ops.
 def normalize_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge each line as JSON and write it compactly with sorted keys when it is valid."""
     ok, normalized = normalize_json("value")
-    return _feed(spark, tables_dir).select("record_id", ok.alias("ok"), normalized.alias("normalized"))
+    return _feed(spark, tables_dir, spread=True).select("record_id", ok.alias("ok"), normalized.alias("normalized"))
 
 
 def encode_calls_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +182,7 @@ def calls_events_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calls_to_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Busy and Available events of the agents named in call records; written as JSON lines."""
-    calls = ops.decode_agent_calls(_feed(spark, tables_dir))
+    calls = ops.decode_agent_calls(_feed(spark, tables_dir, spread=True))
     staged = run_folder(spark, "agent_status_events")
     write_table(ops.calls_to_agent_status(calls), staged)
     status = read_written(spark, staged)

@@ -12,19 +12,42 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than cores.
+
+    Parquet splits at row groups, so a small table in one file is read by one
+    task; CPU-heavy per-row work (JSON decoding) on it would use one core. A
+    large input already has at least one split per core and is left as it is,
+    so no raw data is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def spread_stream(spark: SparkSession, stream: DataFrame, single_file: bool) -> DataFrame:
+    """Spread the rows of a stream read from one file over all cores (see ``spread_input``)."""
+    if single_file:
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Read table ``name`` as a stream: every file in it now, then each new file.
 
     A table stored as a folder is watched as that folder. A table stored as a
     single file is watched through its parent folder with a file-name filter,
     since Spark's file stream source needs a folder. The schema is taken from
-    the Parquet footers once, at start.
+    the Parquet footers once, at start. ``spread`` spreads the rows of a
+    single-file table over all cores before CPU-heavy work (see ``spread_input``).
     """
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
     reader = spark.readStream.schema(schema)
@@ -33,5 +56,6 @@ def stream_table(
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if table_is_single_file(tables_dir, name):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+        return spread_stream(spark, stream, spread)
     return reader.parquet(table_path(tables_dir, name))

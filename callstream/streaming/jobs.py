@@ -48,7 +48,7 @@ def kpi_stream(
     ``time`` is ``arrived_at``, ``enter`` (the caller's Enter instant) or
     ``processing`` (the time each micro-batch runs).
     """
-    feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger)
+    feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger, spread=True)
     typed = ops.decode_calls(feed)
     if time == "enter":
         typed = typed.where(F.col("enter_ms").isNotNull()).withColumn("_time", F.timestamp_millis("enter_ms"))
@@ -295,7 +295,7 @@ def pickup_join_stream(
     """
     _start(spark, state_partitions)
     out, ck = folders(spark, "pickup_join_stream", out_dir, checkpoint)
-    calls = pickup_calls(ops.decode_calls(stream_table(spark, tables_dir, "call_feed"))).withWatermark(
+    calls = pickup_calls(ops.decode_calls(stream_table(spark, tables_dir, "call_feed", spread=True))).withWatermark(
         "handling_at", delay
     )
     busy = busy_events(stream_table(spark, tables_dir, "agent_status")).withWatermark("busy_at", delay)
@@ -341,7 +341,7 @@ def json_relay_to_topic(
     out, ck = folders(spark, "json_relay", out_dir, checkpoint)
     target = Topic(topic, bootstrap_servers, f"{out}/topics")
     ok, normalized = normalize_json("value")
-    judged = stream_table(spark, tables_dir, "call_feed").select(
+    judged = stream_table(spark, tables_dir, "call_feed", spread=True).select(
         "record_id", "value", ok.alias("ok"), normalized.alias("normalized")
     )
 
