@@ -39,7 +39,10 @@ def _col(c: Column | str) -> Column:
 
 
 def one_json_value(text: Column | str) -> Column:
-    """True when ``text`` is exactly one JSON value, optionally padded with white space.
+    """True when ``text`` holds one JSON value and nothing after it but white space.
+
+    This checks framing only; validity is judged by the strict parser that
+    reads the value (``parse_object`` and ``normalize_json`` combine both).
 
     ``[text,0]`` must be an array of two elements: a second value or trailing
     text makes it longer or invalid (null). Text holding a ``]`` could close
@@ -111,9 +114,12 @@ def decode_json(
 
 
 def is_integer_text(text: Column | str) -> Column:
-    """True when the text is a signed 64-bit integer: optional sign, ASCII digits, no spaces."""
+    """True when the text is a signed 64-bit integer: optional sign, ASCII digits, no spaces.
+
+    Null text is not integer text.
+    """
     t = _col(text)
-    return t.rlike(INTEGER_TEXT_PATTERN) & t.try_cast("long").isNotNull()
+    return F.coalesce(t.rlike(INTEGER_TEXT_PATTERN) & t.try_cast("long").isNotNull(), F.lit(False))
 
 
 def strict_long(text: Column | str) -> Column:
