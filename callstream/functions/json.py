@@ -42,7 +42,7 @@ def one_json_value(text: Column | str) -> Column:
     """True when ``text`` holds one JSON value and nothing after it but white space.
 
     This checks framing only; validity is judged by the strict parser that
-    reads the value (``parse_object`` and ``normalize_json`` combine both).
+    reads the value (``decode_json`` and ``normalize_json`` combine both).
 
     ``[text,0]`` must be an array of two elements: a second value or trailing
     text makes it longer or invalid (null). Text holding a ``]`` could close
@@ -73,21 +73,26 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
 
 
-def parse_object(text: Column | str, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse ``text`` with ``schema``; return the struct and a flag for "one JSON object".
+def parsed_ok(parsed: Column, text: Column | str) -> Column:
+    """True when ``text`` was exactly one JSON object and ``parsed`` is its strict parse."""
+    t = _col(text)
+    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & starts_object(t) & one_json_value(t)
+    return F.coalesce(ok, F.lit(False))
+
+
+def parse_once(df: DataFrame, schema: T.StructType, column: str = "value", keep: Iterable[str] = (),
+               name: str = "_parsed") -> DataFrame:
+    """``keep`` columns, the text column and its strict parse in column ``name``.
 
-    Fields of a line that is not exactly one JSON object must be ignored by
-    the caller; ``decode_json`` does that.
+    The parse comes out of a one-row generator. Spark pushes a filter through
+    a projection by copying the projected expression into it, so a filter on
+    a decoded field would parse every line a second time (and, when the input
+    is spread over cores first, before the spread); a generator's output
+    cannot be pushed that way, so each line is parsed exactly once.
     """
-    t = _col(text)
-    parsed = F.from_json(t, with_corrupt_field(schema), STRICT_JSON_OPTIONS)
-    ok = (
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT_FIELD).isNull()
-        & starts_object(t)
-        & one_json_value(t)
-    )
-    return parsed, F.coalesce(ok, F.lit(False))
+    parsed = F.from_json(F.col(column), with_corrupt_field(schema), STRICT_JSON_OPTIONS)
+    carried = [k for k in keep if k != column]
+    return df.select(*carried, column, F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
 def decode_json(
@@ -104,15 +109,26 @@ def decode_json(
     text when the field is declared as a string. ``flag`` names an optional
     boolean column telling whether the line was one JSON object.
     """
-    parsed, ok = parse_object(column, schema)
-    staged = df.select(*[F.col(k) for k in keep], parsed.alias("_parsed"), ok.alias("_ok"))
-    fields = [F.when(F.col("_ok"), F.col("_parsed").getField(f.name)).alias(f.name) for f in schema.fields]
+    keep = list(keep)
+    staged = with_parsed_ok(parse_once(df, schema, column, keep), column)
+    ok = F.col("_ok")
+    fields = [F.when(ok, F.col("_parsed").getField(f.name)).alias(f.name) for f in schema.fields]
     out = [F.col(k) for k in keep] + fields
     if flag:
-        out.append(F.col("_ok").alias(flag))
+        out.append(ok.alias(flag))
     return staged.select(*out)
 
 
+def with_parsed_ok(staged: DataFrame, column: str = "value", parsed: str = "_parsed", name: str = "_ok") -> DataFrame:
+    """Add the "exactly one JSON object" flag of a parsed line as column ``name``, computed once.
+
+    Like the parse, the flag comes out of a one-row generator, so filters on it
+    or on fields guarded by it do not repeat the framing scans.
+    """
+    ok = parsed_ok(F.col(parsed), column)
+    return staged.select("*", F.inline(F.array(F.struct(ok.alias(name)))))
+
+
 def is_integer_text(text: Column | str) -> Column:
     """True when the text is a signed 64-bit integer: optional sign, ASCII digits, no spaces.
 

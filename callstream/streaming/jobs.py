@@ -172,18 +172,34 @@ def count_records_stream(
     return spark.read.parquet(out)
 
 
-def _batch_start(spark: SparkSession, log: str, batch_id: int, first: int) -> int | None:
-    """Starting number stored for ``batch_id``, or the number after the previous batch."""
+def _logged(spark: SparkSession, path: str):
     from pyspark.errors import AnalysisException
 
     try:
-        logged = spark.read.json(log).where(F.col("batch_id") <= batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
+        found = spark.read.json(path).collect()
     except AnalysisException:
+        return None
+    return found[0] if found else None
+
+
+def _batch_start(spark: SparkSession, log: str, batch_id: int, first: int) -> int:
+    """Starting number of micro-batch ``batch_id``.
+
+    A retried batch finds its own entry; a new batch starts after the
+    previous batch's entry. Only when that entry is missing (the first batch,
+    or a log started later) is the whole log read.
+    """
+    own = _logged(spark, f"{log}/batch={batch_id}")
+    if own is not None:
+        return own["start"]
+    previous = _logged(spark, f"{log}/batch={batch_id - 1}") if batch_id > 0 else None
+    if previous is not None:
+        return previous["start"] + previous["count"]
+    whole = _logged(spark, log)
+    if whole is None:
         return first
-    if not logged:
-        return first
-    row = logged[0]
-    return row["start"] if row["batch_id"] == batch_id else row["start"] + row["count"]
+    last = spark.read.json(log).where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return last[0]["start"] + last[0]["count"] if last else first
 
 
 def number_lines_stream(
