@@ -16,7 +16,9 @@ from callstream.operators import calls as ops
 from callstream.operators import generate as gen
 from callstream.session import run_folder, use_utc
 from callstream.sinks.files import read_written, write_lines, write_table
+from callstream.sinks.topics import write_topic
 from callstream.sources.tables import read_table
+from callstream.sources.topics import Topic, keyless_records
 
 DEFAULT_CALLS = 10_000_000
 
@@ -90,15 +92,19 @@ def generate_call_feed(
     start_ms: int = gen.DEFAULT_START_MS,
     percent: int = 100,
     out_dir: str | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
-    """Generated calls with pooled phones as wire JSON lines, written to ``out_dir``."""
+    """Generated calls with pooled phones as wire JSON lines, written to ``out_dir`` or a topic."""
     use_utc(spark)
     calls = calls_with_phones(spark, tables_dir, n, seed, start_ms, percent)
     feed = calls.select("call_no", ops.call_json().alias("value"))
     staged = run_folder(spark, "generated_call_feed")
     write_table(feed, staged)
     result = read_written(spark, staged)
-    write_lines(result, "value", out_dir or run_folder(spark, "generated_call_feed_jsonl"))
+    if topic is not None:
+        write_topic(keyless_records(result, topic.name), topic)
+    else:
+        write_lines(result, "value", out_dir or run_folder(spark, "generated_call_feed_jsonl"))
     return result
 
 

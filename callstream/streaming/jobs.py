@@ -281,6 +281,7 @@ def replay_feed(
     checkpoint: str | None = None,
     max_files_per_trigger: int = 1,
     interval: str = "1 second",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Replay recorded call-feed files as a paced stream, a bounded number of files per batch.
 
@@ -289,7 +290,10 @@ def replay_feed(
     """
     out, ck = folders(spark, "replay_feed", out_dir, checkpoint)
     schema = spark.read.parquet(feed_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(feed_dir)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    stream = reader.parquet(feed_dir)
     run_paced(file_sink(stream.select("record_id", "value"), out, ck), interval)
     return spark.read.parquet(out)
 
@@ -395,6 +399,9 @@ def topic_to_file(
     return spark.read.text(out)
 
 
+_LIMIT_REACHED = "call generation reached its limit"
+
+
 def generate_call_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -406,31 +413,49 @@ def generate_call_stream(
     out_dir: str | None = None,
     checkpoint: str | None = None,
     timeout: float | None = 600,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Emit generated calls as wire JSON lines, ``rate`` calls per second, in call_no order.
 
     Call numbers come from a micro-batch rate source, which numbers rows from 0
-    and resumes after the last committed batch, so a restart continues the
-    sequence. Draws depend only on (seed, call_no), so the first ``n`` rows
-    equal the batch generator's. With ``n`` set the job stops after n calls.
+    and resumes after the last committed batch. Each micro-batch writes its
+    calls to a folder of its own (or, for a topic, its records), replacing
+    what a failed attempt of the same batch left, so a restart continues the
+    sequence with no call skipped or repeated. Draws depend only on (seed,
+    call_no), so the output equals the batch generator's first rows.
+
+    With ``n`` set the job stops after call n - 1: a batch that reaches n
+    writes the calls below n and ends the run without committing, so a later
+    run with a larger n redoes that batch in full.
     """
     use_utc(spark)
     out, ck = folders(spark, "generate_call_stream", out_dir, checkpoint)
     pool = gen.IndexedPool(phone_pool(spark, tables_dir, percent), "phone")
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rate).load()
     numbers = ticks.select(F.col("value").alias("call_no"))
-    if n is not None:
-        numbers = numbers.where(F.col("call_no") < F.lit(n))
     calls = pool.lookup(gen.calls_from_numbers(numbers, seed, start_ms), seed, "call_no", "phone", "phone")
     feed = calls.select("call_no", ops.call_json().alias("value"))
 
-    def done(query) -> bool:
-        if n is None or query.lastProgress is None:
-            return False
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         try:
-            return spark.read.parquet(out).count() >= n
-        except Exception:
-            return False
-
-    run_paced(file_sink(feed, out, ck), "1 second", done=done, poll_seconds=1.0, timeout=timeout)
-    return spark.read.parquet(out)
+            kept = batch if n is None else batch.where(F.col("call_no") < F.lit(n))
+            kept.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            if topic is not None:
+                written = spark.read.parquet(f"{out}/batch={batch_id}")
+                if topic.bootstrap_servers:
+                    write_topic(keyless_records(written, topic.name), topic)
+                else:
+                    keyless_records(written, topic.name).write.mode("overwrite").parquet(f"{topic.folder}/batch={batch_id}")
+            if n is not None and batch.where(F.col("call_no") >= F.lit(n)).limit(1).count() > 0:
+                raise RuntimeError(_LIMIT_REACHED)
+        finally:
+            batch.unpersist()
+
+    writer = feed.writeStream.option("checkpointLocation", ck).foreachBatch(emit)
+    try:
+        run_paced(writer, "1 second", done=lambda query: query.exception() is not None, poll_seconds=0.2, timeout=timeout)
+    except Exception as error:
+        if _LIMIT_REACHED not in str(error):
+            raise
+    return spark.read.parquet(out).select("call_no", "value")

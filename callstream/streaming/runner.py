@@ -49,9 +49,7 @@ def run_paced(
         if done is None:
             query.processAllAvailable()
         else:
-            while not done(query):
-                if query.exception() is not None:
-                    break
+            while query.isActive and not done(query):
                 if timeout is not None and time.monotonic() - began > timeout:
                     raise TimeoutError("the paced stream did not finish in time")
                 time.sleep(poll_seconds)

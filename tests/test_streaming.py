@@ -100,4 +100,16 @@ def test_generated_stream_equals_batch_prefix(spark, scratch):
 
     streamed = jobs.generate_call_stream(spark, tables, n=120, rate=50, seed=3)
     batch = generate_call_feed(spark, tables, n=120, seed=3)
+    assert streamed.count() == 120
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_generated_stream_resumes_call_numbers(spark, scratch):
+    tables = f"{scratch}/tables"
+    phones = spark.createDataFrame([(i, f"(731) 555-02{i:02d}") for i in range(10)], "line_no long, value string")
+    phones.coalesce(1).write.parquet(f"{tables}/phone_book.parquet")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    first = jobs.generate_call_stream(spark, tables, n=70, rate=50, out_dir=out, checkpoint=ck)
+    assert sorted(r.call_no for r in first.collect()) == list(range(70))
+    both = jobs.generate_call_stream(spark, tables, n=200, rate=50, out_dir=out, checkpoint=ck)
+    assert sorted(r.call_no for r in both.collect()) == list(range(200))
