@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstream.functions.text import clean_phones, format_epoch_ms
+from callstream.functions.text import clean_phones
 from callstream.operators import calls as ops
 from callstream.operators import generate as gen
 from callstream.session import run_folder, use_utc

@@ -7,6 +7,7 @@ then neither repeat nor lose rows, and stateful operators keep their state.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callstream.session import run_folder
 
+log = logging.getLogger(__name__)
+
 
 def folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Output and checkpoint folders: the given ones, or new ones under the shared root."""
@@ -30,6 +33,9 @@ def drain(writer: DataStreamWriter, timeout: float | None = None) -> StreamingQu
     error = query.exception()
     if error is not None:
         raise error
+    dropped = rows_dropped_by_watermark(query)
+    if dropped:
+        log.warning("stream %s dropped %d late rows behind its watermark", query.name or query.id, dropped)
     return query
 
 
@@ -74,6 +80,15 @@ def file_sink(
     return writer.queryName(name) if name else writer
 
 
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late rows the query's stateful operators dropped, from its recent progress reports."""
+    return sum(
+        int(op.get("numRowsDroppedByWatermark", 0))
+        for p in query.recentProgress
+        for op in p.get("stateOperators", [])
+    )
+
+
 def rows_written(query: StreamingQuery) -> int:
     """Input rows the query has processed so far, from its progress reports."""
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)

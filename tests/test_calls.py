@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from callstream.operators import calls as ops
 from tests.helpers import LIFECYCLE_SCHEMA, at, call_line, feed
