@@ -42,7 +42,7 @@ INTEGER_WIRE_FIELDS = {
 }
 TYPED_CALL_COLUMNS = ("phone", "company_id", "operators", "enter_ms", "handling_ms", "ended_ms")
 
-# The sample record the project ships to fix the decoded field set of the call feed.
+# The shipped sample record; its top-level keys fix the decoded field set of the call feed.
 SHIPPED_SAMPLE = (
     '{"Operators":125,"CompanyID":4,"Ended":1557240395390,'
     '"Enter":1557239975390,"PhoneNbr":"9496205439","Handling":1557240215390}'

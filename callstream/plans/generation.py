@@ -1,8 +1,8 @@
 """Load-generation jobs: key pools from the raw lists and synthetic feeds at scale.
 
 The generated feeds have the wire shapes of the real ones, so they can drive
-the decoding and KPI jobs end to end. Output sizes follow ``n`` (the project's
-generator makes 10,000,000 calls per run); every draw is seeded and keyed by
+the decoding and KPI jobs end to end. Output sizes follow ``n`` (10,000,000
+calls per run by default); every draw is seeded and keyed by
 call number, so a run can be split, repeated or resumed without changing rows.
 """
 
@@ -49,7 +49,7 @@ def generate_calls(
     seed: int = 0,
     start_ms: int = gen.DEFAULT_START_MS,
 ) -> DataFrame:
-    """``n`` synthetic completed calls following the project's load generator.
+    """``n`` synthetic completed calls with the load generator's draws.
 
     The phone pool is loaded first, as the generator does, and must not be
     empty; phones themselves are attached by ``assign_keys``.
@@ -156,7 +156,7 @@ def generate_agent_status_feed(
     return result
 
 
-# Reference SQL (DuckDB) for the pools at the default percent of 100, where every key is available.
+# Expected pools as DuckDB SQL, at the default percent of 100 where every key is available.
 PHONE_KEY_POOL_SQL = """
 SELECT DISTINCT translate(value, ' ()-', '') AS phone, true AS available
 FROM phone_book WHERE translate(value, ' ()-', '') <> ''"""

@@ -146,7 +146,7 @@ def pickup_join(spark: SparkSession, tables_dir: str, bound_ms: int = 2000) -> D
     return match_pickups(calls, busy, bound_ms)
 
 
-# Reference SQL (DuckDB, over the raw tables as views).
+# Expected results as DuckDB SQL over the raw tables (as views).
 
 # Each event's time in the column of its exact label.
 SPREAD_EVENTS_SQL = """

@@ -236,7 +236,7 @@ def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_records(lines, "record_id", name="seq").select("seq", "record_id", "value")
 
 
-# Reference SQL (DuckDB, over the raw tables as views) for the typed call feed.
+# Expected results as DuckDB SQL over the raw tables (as views): the typed call feed.
 # A line is one JSON object when it parses and its top value is an object; a
 # repeated key keeps its last value; integers are JSON integers or integer text.
 TYPED_CALLS_CTE = """

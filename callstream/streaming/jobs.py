@@ -114,7 +114,7 @@ def call_kpis_processing_time(
     delay: str = "2 seconds",
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Company KPIs with windows on processing time, as the project's shipped job runs.
+    """Company KPIs with windows on processing time, as the shipped socket job computes them.
 
     Every line of a micro-batch gets that batch's time, so results depend on
     when batches run; a window is emitted once a later batch moves the
