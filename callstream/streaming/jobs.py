@@ -240,22 +240,26 @@ def echo_feed(
     out_dir: str | None = None,
     checkpoint: str | None = None,
     console: bool = True,
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Relay every call-feed line unchanged to the console (no truncation).
 
-    A second query over the same source appends the relayed lines to a text
-    folder, whose lines are returned.
+    The console sink prints a micro-batch from Spark's driver, so each batch
+    is bounded to ``max_files_per_trigger`` files. A second query over the same
+    source appends the relayed lines to a text folder, whose lines are returned.
     """
     out, ck = folders(spark, "echo_feed", out_dir, checkpoint)
-    lines = stream_table(spark, tables_dir, "call_feed").select("value")
     if console:
+        paced = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger)
         printer = (
-            lines.writeStream.format("console")
+            paced.select("value")
+            .writeStream.format("console")
             .option("truncate", "false")
             .option("numRows", _MAX_INT)
             .option("checkpointLocation", f"{ck}/console")
         )
         drain(printer)
+    lines = stream_table(spark, tables_dir, "call_feed").select("value")
     drain(file_sink(lines, out, f"{ck}/file", fmt="text"))
     return spark.read.text(out)
 
@@ -366,17 +370,21 @@ def json_relay_to_topic(
     )
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where("ok").select("record_id", F.col("normalized").alias("value"))
-        good.write.mode("overwrite").parquet(f"{out}/delivered/batch={batch_id}")
-        delivered = spark.read.parquet(f"{out}/delivered/batch={batch_id}")
-        records = keyless_records(delivered, topic)
-        if bootstrap_servers:
-            write_topic(records, target)
-        else:
-            records.write.mode("overwrite").parquet(f"{target.folder}/batch={batch_id}")
-        batch.where(~F.col("ok")).select("record_id", "value").write.mode("overwrite").parquet(
-            f"{out}/rejected/batch={batch_id}"
-        )
+        batch = batch.persist()
+        try:
+            good = batch.where("ok").select("record_id", F.col("normalized").alias("value"))
+            good.write.mode("overwrite").parquet(f"{out}/delivered/batch={batch_id}")
+            delivered = spark.read.parquet(f"{out}/delivered/batch={batch_id}")
+            records = keyless_records(delivered, topic)
+            if bootstrap_servers:
+                write_topic(records, target)
+            else:
+                records.write.mode("overwrite").parquet(f"{target.folder}/batch={batch_id}")
+            batch.where(~F.col("ok")).select("record_id", "value").write.mode("overwrite").parquet(
+                f"{out}/rejected/batch={batch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     drain(judged.writeStream.option("checkpointLocation", ck).foreachBatch(relay))
     return spark.read.parquet(f"{out}/delivered").select("record_id", "value")
