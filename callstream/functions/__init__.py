@@ -5,7 +5,7 @@ from callstream.functions.json import (
     double_text,
     encode_json,
     encode_json_strings,
-    is_integer_text,
+    is_integer,
     normalize_json,
     one_json_value,
     schema_from_sample,
@@ -21,7 +21,7 @@ __all__ = [
     "encode_json",
     "encode_json_strings",
     "format_epoch_ms",
-    "is_integer_text",
+    "is_integer",
     "normalize_json",
     "one_json_value",
     "parse_time_text",

@@ -129,7 +129,7 @@ def with_parsed_ok(staged: DataFrame, column: str = "value", parsed: str = "_par
     return staged.select("*", F.inline(F.array(F.struct(ok.alias(name)))))
 
 
-def is_integer_text(text: Column | str) -> Column:
+def is_integer(text: Column | str) -> Column:
     """True when the text is a signed 64-bit integer: optional sign, ASCII digits, no spaces.
 
     Null text is not integer text.

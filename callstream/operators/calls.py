@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from callstream.functions.json import (
     decode_json,
     encode_json,
-    is_integer_text,
+    is_integer,
     schema_from_sample,
     strict_long,
     variant_string,
@@ -147,7 +147,7 @@ def call_durations_strict(decoded: DataFrame, time_col: str = "arrived_at") -> D
     """
     ok = F.lit(True)
     for c in ("Enter", "Handling", "Ended"):
-        ok = ok & F.coalesce(is_integer_text(c), F.lit(False))
+        ok = ok & F.coalesce(is_integer(c), F.lit(False))
     guarded = decoded.where(
         F.when(ok, F.lit(True)).otherwise(
             F.raise_error(F.lit("a call lacks an integer Enter, Handling or Ended instant"))

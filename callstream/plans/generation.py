@@ -15,7 +15,7 @@ from callstream.functions.text import clean_phones
 from callstream.operators import calls as ops
 from callstream.operators import generate as gen
 from callstream.session import run_folder, use_utc
-from callstream.sinks.files import read_written, write_lines, write_table
+from callstream.sinks.files import read_written, sink_text, write_table
 from callstream.sinks.topics import write_topic
 from callstream.sources.tables import read_table
 from callstream.sources.topics import Topic, keyless_records
@@ -104,7 +104,7 @@ def generate_call_feed(
     if topic is not None:
         write_topic(keyless_records(result, topic.name), topic)
     else:
-        write_lines(result, "value", out_dir or run_folder(spark, "generated_call_feed_jsonl"))
+        sink_text(result, "value", out_dir or run_folder(spark, "generated_call_feed_jsonl"))
     return result
 
 
@@ -126,7 +126,7 @@ def generate_lifecycle_feed(
     staged = run_folder(spark, "generated_lifecycle")
     write_table(events, staged)
     result = read_written(spark, staged)
-    write_lines(
+    sink_text(
         result,
         ops.lifecycle_json(result, time_col="time_stamp_long"),
         out_dir or run_folder(spark, "generated_lifecycle_jsonl"),
@@ -152,7 +152,7 @@ def generate_agent_status_feed(
     staged = run_folder(spark, "generated_agent_status")
     write_table(status, staged)
     result = read_written(spark, staged)
-    write_lines(result, ops.agent_status_json(), out_dir or run_folder(spark, "generated_agent_status_jsonl"))
+    sink_text(result, ops.agent_status_json(), out_dir or run_folder(spark, "generated_agent_status_jsonl"))
     return result
 
 

@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstream.functions.json import decode_json, is_integer_text, normalize_json, schema_from_sample
+from callstream.functions.json import decode_json, is_integer, normalize_json, schema_from_sample
 from callstream.functions.text import clean_phones, format_epoch_ms
 from callstream.operators import calls as ops
 from callstream.operators.sequence import number_records
 from callstream.operators.windows import aggregate_columns as aggregate_by
 from callstream.session import run_folder, use_utc
-from callstream.sinks.files import read_written, write_lines, write_table
+from callstream.sinks.files import read_written, sink_text, write_table
 from callstream.sources.tables import read_table, spread_input
 
 TYPED_COLUMNS = (
@@ -107,7 +107,7 @@ def integer_field_check(spark: SparkSession, tables_dir: str, sample: str = ops.
     fields = [f for f in schema_from_sample(sample).fieldNames()]
     counts = decoded.agg(
         *[F.count(F.col(f)).alias(f"n_{i}") for i, f in enumerate(fields)],
-        *[F.count_if(F.col(f).isNotNull() & ~is_integer_text(f)).alias(f"b_{i}") for i, f in enumerate(fields)],
+        *[F.count_if(F.col(f).isNotNull() & ~is_integer(f)).alias(f"b_{i}") for i, f in enumerate(fields)],
     )
     rows = F.inline(
         F.array(
@@ -165,7 +165,7 @@ def calls_to_events(spark: SparkSession, tables_dir: str, out_dir: str | None =
     staged = run_folder(spark, "call_events")
     write_table(ops.calls_to_events(typed_call_rows(spark, tables_dir)), staged)
     events = read_written(spark, staged)
-    write_lines(events, ops.lifecycle_json(events), out_dir or run_folder(spark, "call_events_jsonl"))
+    sink_text(events, ops.lifecycle_json(events), out_dir or run_folder(spark, "call_events_jsonl"))
     return events
 
 
@@ -186,7 +186,7 @@ def calls_to_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | N
     staged = run_folder(spark, "agent_status_events")
     write_table(ops.calls_to_agent_status(calls), staged)
     status = read_written(spark, staged)
-    write_lines(status, ops.agent_status_json(), out_dir or run_folder(spark, "agent_status_jsonl"))
+    sink_text(status, ops.agent_status_json(), out_dir or run_folder(spark, "agent_status_jsonl"))
     return status
 
 
@@ -202,7 +202,7 @@ def phone_list_cleanup(spark: SparkSession, tables_dir: str, out_dir: str | None
     staged = run_folder(spark, "phone_list")
     write_table(cleaned, staged)
     result = read_written(spark, staged)
-    write_lines(result, "value", out_dir or run_folder(spark, "phone_list_text"))
+    sink_text(result, "value", out_dir or run_folder(spark, "phone_list_text"))
     return result
 
 
@@ -221,8 +221,13 @@ def sql_over_feed_view(
     """Register the decoded feed (text fields and arrived_at) as ``view`` and run ``statement``."""
     decoded = decode_by_sample(spark, tables_dir, sample)
     fields = schema_from_sample(sample).fieldNames()
-    decoded.select(*fields, "arrived_at").createOrReplaceTempView(view)
-    return spark.sql(statement)
+    return sql_over_view(decoded.select(*fields, "arrived_at"), view, statement)
+
+
+def sql_over_view(df: DataFrame, view: str, statement: str) -> DataFrame:
+    """Register ``df`` (batch or stream) as the temporary view ``view`` and run ``statement`` on it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(statement)
 
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from callstream.functions.json import encode_json
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
@@ -15,7 +20,7 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
-def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "errorifexists") -> None:
+def sink_text(df: DataFrame, line: Column | str, path: str, mode: str = "errorifexists") -> None:
     """Write one UTF-8 text line per row (for example JSON lines)."""
     col = F.col(line) if isinstance(line, str) else line
     df.select(col.alias("value")).write.mode(mode).text(path)
@@ -24,3 +29,21 @@ def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "error
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files back as one ``value`` row per line."""
     return spark.read.text(path)
+
+
+def sink_jsonl(df: DataFrame, fields: Mapping[str, Column | str], path: str, mode: str = "errorifexists") -> None:
+    """Write one JSON object per row (keys from ``fields``; null values left out) as text lines."""
+    sink_text(df, encode_json(fields), path, mode)
+
+
+def sink_console(
+    stream: DataFrame, checkpoint: str, mode: str = "append", truncate: bool = False, rows: int = 2**31 - 1
+) -> DataStreamWriter:
+    """Writer that prints each micro-batch (from Spark's driver) without truncating values."""
+    return (
+        stream.writeStream.format("console")
+        .outputMode(mode)
+        .option("truncate", str(truncate).lower())
+        .option("numRows", rows)
+        .option("checkpointLocation", checkpoint)
+    )

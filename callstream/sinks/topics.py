@@ -21,7 +21,7 @@ def write_topic(records: DataFrame, topic: Topic) -> None:
         records.write.mode("append").parquet(topic.folder)
 
 
-def topic_stream_writer(records: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
+def sink_kafka(records: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
     """Stream writer that appends records to the topic; the checkpoint makes restarts lose nothing."""
     writer = records.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if topic.bootstrap_servers:

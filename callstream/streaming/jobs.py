@@ -20,14 +20,13 @@ from callstream.operators.windows import company_kpis
 from callstream.plans.generation import phone_pool
 from callstream.plans.lifecycle import busy_events, match_pickups, pickup_calls
 from callstream.session import use_utc
-from callstream.sinks.topics import topic_stream_writer, write_topic
+from callstream.sinks.files import sink_console
+from callstream.sinks.topics import sink_kafka, write_topic
+from callstream.sources.lines import source_replay
 from callstream.sources.tables import stream_table
-from callstream.sources.topics import Topic, keyless_records, read_topic, read_topic_stream
+from callstream.sources.topics import Topic, keyless_records, read_topic, source_kafka
 from callstream.streaming.runner import drain, file_sink, folders, run_paced
 
-_MAX_INT = 2**31 - 1
-
-
 def _start(spark: SparkSession, state_partitions: int | None) -> None:
     use_utc(spark)
     if state_partitions:
@@ -251,13 +250,7 @@ def echo_feed(
     out, ck = folders(spark, "echo_feed", out_dir, checkpoint)
     if console:
         paced = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger)
-        printer = (
-            paced.select("value")
-            .writeStream.format("console")
-            .option("truncate", "false")
-            .option("numRows", _MAX_INT)
-            .option("checkpointLocation", f"{ck}/console")
-        )
+        printer = sink_console(paced.select("value"), f"{ck}/console")
         drain(printer)
     lines = stream_table(spark, tables_dir, "call_feed").select("value")
     drain(file_sink(lines, out, f"{ck}/file", fmt="text"))
@@ -293,11 +286,7 @@ def replay_feed(
     Returns every replayed line once, with its record_id.
     """
     out, ck = folders(spark, "replay_feed", out_dir, checkpoint)
-    schema = spark.read.parquet(feed_dir).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    stream = reader.parquet(feed_dir)
+    stream = source_replay(spark, feed_dir, max_files_per_trigger, max_bytes_per_trigger)
     run_paced(file_sink(stream.select("record_id", "value"), out, ck), interval)
     return spark.read.parquet(out)
 
@@ -343,7 +332,7 @@ def line_relay_to_topic(
     root, ck = folders(spark, "line_relay", topics_root, checkpoint)
     target = Topic(topic, bootstrap_servers, root)
     lines = stream_table(spark, tables_dir, "call_feed")
-    drain(topic_stream_writer(keyless_records(lines, topic), target, ck))
+    drain(sink_kafka(keyless_records(lines, topic), target, ck))
     return read_topic(spark, target)
 
 
@@ -402,7 +391,7 @@ def topic_to_file(
     commits each batch once, so a restart neither loses nor doubles lines.
     """
     out, ck = folders(spark, "topic_to_file", out_dir, checkpoint)
-    lines = read_topic_stream(spark, topic).select(F.col("value").cast("string").alias("value"))
+    lines = source_kafka(spark, topic).select(F.col("value").cast("string").alias("value"))
     drain(file_sink(lines, out, ck, fmt="text"))
     return spark.read.text(out)
 

@@ -12,7 +12,7 @@ from callstream.functions.json import (
     decode_json,
     double_text,
     encode_json,
-    is_integer_text,
+    is_integer,
     normalize_json,
     one_json_value,
     schema_from_sample,
@@ -91,7 +91,7 @@ def test_strict_long(spark, text, expected):
 
 def test_is_integer_text_matches_fixture_cases(spark):
     df = spark.createDataFrame([("+7",), (" 7",), ("1.5",), ("9223372036854775808",), (None,)], "t string")
-    assert [r[0] for r in df.select(is_integer_text("t")).collect()] == [True, False, False, False, False]
+    assert [r[0] for r in df.select(is_integer("t")).collect()] == [True, False, False, False, False]
 
 
 def test_schema_from_sample_sorts_keys():
