@@ -12,7 +12,7 @@ def write_topic(records: DataFrame, topic: Topic) -> None:
     """Append records (key, value, topic) to the topic."""
     if topic.bootstrap_servers:
         (
-            records.write.format("kafka")
+            records.select("key", "value", "topic").write.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("topic", topic.name)
             .save()
@@ -23,6 +23,8 @@ def write_topic(records: DataFrame, topic: Topic) -> None:
 
 def sink_kafka(records: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
     """Stream writer that appends records to the topic; the checkpoint makes restarts lose nothing."""
+    if topic.bootstrap_servers:
+        records = records.select("key", "value", "topic")
     writer = records.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if topic.bootstrap_servers:
         return (

@@ -41,14 +41,23 @@ def kpi_stream(
     window: str = "5 seconds",
     delay: str = "2 seconds",
     max_files_per_trigger: int | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """The company KPI aggregation over the call feed read as a stream.
 
-    ``time`` is ``arrived_at``, ``enter`` (the caller's Enter instant) or
-    ``processing`` (the time each micro-batch runs).
+    The feed is the ``call_feed`` table's files, or the records of ``topic``
+    (the record timestamp is the arrival time). ``time`` is ``arrived_at``,
+    ``enter`` (the caller's Enter instant) or ``processing`` (the time each
+    micro-batch runs).
     """
-    feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger, spread=True)
-    typed = ops.decode_calls(feed)
+    if topic is not None:
+        feed = source_kafka(spark, topic).select(
+            F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrived_at")
+        )
+        typed = ops.decode_calls(feed, keep=("arrived_at",))
+    else:
+        feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger, spread=True)
+        typed = ops.decode_calls(feed)
     if time == "enter":
         typed = typed.where(F.col("enter_ms").isNotNull()).withColumn("_time", F.timestamp_millis("enter_ms"))
     elif time == "processing":
@@ -69,16 +78,18 @@ def call_kpis_stream(
     delay: str = "2 seconds",
     state_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Company KPIs per 5-second arrival window as a continuous job.
 
-    The watermark trails the latest arrival by ``delay``; each window is
-    written once, in append mode, after the watermark passes its end, to a
-    Parquet folder with exactly-once commits. Returns the folder's rows.
+    Reads the call feed's files, or ``topic``. The watermark trails the latest
+    arrival by ``delay``; each window is written once, in append mode, after
+    the watermark passes its end, to a Parquet folder with exactly-once
+    commits. Returns the folder's rows.
     """
     _start(spark, state_partitions)
     out, ck = folders(spark, "call_kpis_stream", out_dir, checkpoint)
-    kpis = kpi_stream(spark, tables_dir, "arrived_at", window, delay, max_files_per_trigger)
+    kpis = kpi_stream(spark, tables_dir, "arrived_at", window, delay, max_files_per_trigger, topic)
     drain(file_sink(kpis, out, ck))
     return spark.read.parquet(out)
 
@@ -333,7 +344,7 @@ def line_relay_to_topic(
     target = Topic(topic, bootstrap_servers, root)
     lines = stream_table(spark, tables_dir, "call_feed")
     drain(sink_kafka(keyless_records(lines, topic), target, ck))
-    return read_topic(spark, target)
+    return read_topic(spark, target).select("key", "value", "topic")
 
 
 def json_relay_to_topic(

@@ -113,3 +113,19 @@ def test_generated_stream_resumes_call_numbers(spark, scratch):
     assert sorted(r.call_no for r in first.collect()) == list(range(70))
     both = jobs.generate_call_stream(spark, tables, n=200, rate=50, out_dir=out, checkpoint=ck)
     assert sorted(r.call_no for r in both.collect()) == list(range(200))
+
+
+def test_kpi_stream_reads_a_topic_like_files(spark, scratch):
+    from callstream.sinks.topics import write_topic
+    from callstream.sources.topics import Topic, keyless_records
+
+    tables = f"{scratch}/tables"
+    rows = _feed_rows(1, [0.5, 1.0, 4.0, 7.5, 8.0, 11.0, 21.0])
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    _add_file(spark, f"{tables}/call_feed.parquet", rows, FEED_SCHEMA, 0)
+    topic = Topic("calls", None, f"{scratch}/topics")
+    write_topic(keyless_records(feed, "calls", timestamp="arrived_at"), topic)
+    from_files = jobs.call_kpis_stream(spark, tables)
+    from_topic = jobs.call_kpis_stream(spark, tables, topic=topic)
+    assert sorted(map(tuple, from_topic.collect())) == sorted(map(tuple, from_files.collect()))
+    assert from_files.count() == 5
