@@ -168,18 +168,22 @@ def count_records_stream(
 ) -> DataFrame:
     """Running count of call-feed lines, restated after every micro-batch (complete mode).
 
-    Each batch overwrites the one-row result; the count lives in the
-    checkpointed state, so a restart continues it.
+    Each micro-batch writes its one-row total to a folder of its own (a retry
+    replaces only that folder); the result is the row of the latest batch. The
+    count lives in the checkpointed state, so a restart continues it.
     """
     _start(spark, state_partitions)
     out, ck = folders(spark, "count_records_stream", out_dir, checkpoint)
     counts = count_rows(stream_table(spark, tables_dir, "call_feed"))
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}"
+        )
 
     drain(counts.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(restate))
-    return spark.read.parquet(out)
+    totals = spark.read.parquet(out)
+    return totals.orderBy(F.col("batch_id").desc()).limit(1).select("records")
 
 
 def _logged(spark: SparkSession, path: str):
