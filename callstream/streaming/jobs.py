@@ -25,14 +25,7 @@ from callstream.sinks.topics import sink_kafka, write_topic
 from callstream.sources.lines import source_replay
 from callstream.sources.tables import stream_table
 from callstream.sources.topics import Topic, keyless_records, read_topic, source_kafka
-from callstream.streaming.runner import drain, file_sink, folders, run_paced
-
-def _start(spark: SparkSession, state_partitions: int | None) -> None:
-    use_utc(spark)
-    if state_partitions:
-        # Fixed into the checkpoint at the first start; later restarts keep it.
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-
+from callstream.streaming.runner import drain, file_sink, folders, run_paced, stream_session
 
 def kpi_stream(
     spark: SparkSession,
@@ -50,6 +43,7 @@ def kpi_stream(
     ``enter`` (the caller's Enter instant) or ``processing`` (the time each
     micro-batch runs).
     """
+    use_utc(spark)
     if topic is not None:
         feed = source_kafka(spark, topic).select(
             F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrived_at")
@@ -87,10 +81,10 @@ def call_kpis_stream(
     the watermark passes its end, to a Parquet folder with exactly-once
     commits. Returns the folder's rows.
     """
-    _start(spark, state_partitions)
     out, ck = folders(spark, "call_kpis_stream", out_dir, checkpoint)
     kpis = kpi_stream(spark, tables_dir, "arrived_at", window, delay, max_files_per_trigger, topic)
-    drain(file_sink(kpis, out, ck))
+    with stream_session(spark, state_partitions):
+        drain(file_sink(kpis, out, ck))
     return spark.read.parquet(out)
 
 
@@ -109,9 +103,9 @@ def call_kpis_event_time_stream(
     instant (25 minutes' wait, 60 minutes' talk), so the default watermark
     delay is 90 minutes; rows later than that are dropped by the watermark.
     """
-    _start(spark, state_partitions)
     out, ck = folders(spark, "call_kpis_event_time_stream", out_dir, checkpoint)
-    drain(file_sink(kpi_stream(spark, tables_dir, "enter", window, delay), out, ck))
+    with stream_session(spark, state_partitions):
+        drain(file_sink(kpi_stream(spark, tables_dir, "enter", window, delay), out, ck))
     return spark.read.parquet(out)
 
 
@@ -130,9 +124,9 @@ def call_kpis_processing_time(
     when batches run; a window is emitted once a later batch moves the
     watermark past its end.
     """
-    _start(spark, state_partitions)
     out, ck = folders(spark, "call_kpis_processing_time", out_dir, checkpoint)
-    drain(file_sink(kpi_stream(spark, tables_dir, "processing", window, delay), out, ck))
+    with stream_session(spark, state_partitions):
+        drain(file_sink(kpi_stream(spark, tables_dir, "processing", window, delay), out, ck))
     return spark.read.parquet(out)
 
 
@@ -150,12 +144,13 @@ def rebuild_calls_stream(
     Append mode with a watermark ``delay`` behind the latest arrival: each
     closed window's rows are written once.
     """
-    _start(spark, state_partitions)
+    use_utc(spark)
     out, ck = folders(spark, "rebuild_calls_stream", out_dir, checkpoint)
     events = stream_table(spark, tables_dir, "lifecycle_feed").where(F.col("phone_nbr").isNotNull())
     spread = ops.spread_events(events.withWatermark("arrived_at", delay))
     rebuilt = ops.rebuild_calls(spread, time_col="arrived_at", window=window)
-    drain(file_sink(rebuilt, out, ck))
+    with stream_session(spark, state_partitions):
+        drain(file_sink(rebuilt, out, ck))
     return spark.read.parquet(out)
 
 
@@ -172,7 +167,7 @@ def count_records_stream(
     replaces only that folder); the result is the row of the latest batch. The
     count lives in the checkpointed state, so a restart continues it.
     """
-    _start(spark, state_partitions)
+    use_utc(spark)
     out, ck = folders(spark, "count_records_stream", out_dir, checkpoint)
     counts = count_rows(stream_table(spark, tables_dir, "call_feed"))
 
@@ -181,7 +176,8 @@ def count_records_stream(
             f"{out}/batch={batch_id}"
         )
 
-    drain(counts.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(restate))
+    with stream_session(spark, state_partitions):
+        drain(counts.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(restate))
     totals = spark.read.parquet(out)
     return totals.orderBy(F.col("batch_id").desc()).limit(1).select("records")
 
@@ -321,13 +317,14 @@ def pickup_join_stream(
     call is matched to Busy events of its phone up to ``bound_ms`` after
     pickup, and a call without a match is written once the watermark passes.
     """
-    _start(spark, state_partitions)
+    use_utc(spark)
     out, ck = folders(spark, "pickup_join_stream", out_dir, checkpoint)
     calls = pickup_calls(ops.decode_calls(stream_table(spark, tables_dir, "call_feed", spread=True))).withWatermark(
         "handling_at", delay
     )
     busy = busy_events(stream_table(spark, tables_dir, "agent_status")).withWatermark("busy_at", delay)
-    drain(file_sink(match_pickups(calls, busy, bound_ms), out, ck))
+    with stream_session(spark, state_partitions):
+        drain(file_sink(match_pickups(calls, busy, bound_ms), out, ck))
     return spark.read.parquet(out)
 
 

@@ -8,16 +8,47 @@ then neither repeat nor lose rows, and stateful operators keep their state.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callstream.session import run_folder
+from callstream.session import run_folder, use_utc
 
 log = logging.getLogger(__name__)
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful stream: the session's explicit shuffle
+    partition count, or else one per core of the cluster."""
+    explicit = spark.conf.getAll.get(_SHUFFLE_PARTITIONS)
+    return int(explicit) if explicit else spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Settings for starting a stateful stream, restored once it has started.
+
+    The number of state partitions is fixed into the checkpoint at the first
+    start (later restarts keep it); a query copies the session settings when it
+    starts, so the session's own value is put back afterwards.
+    """
+    use_utc(spark)
+    previous = spark.conf.getAll.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions or default_state_partitions(spark)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+
+
 def folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Output and checkpoint folders: the given ones, or new ones under the shared root."""
     base = None if out_dir and checkpoint else run_folder(spark, name)
