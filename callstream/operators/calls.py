@@ -116,19 +116,6 @@ def quarantine_reason(column: str = "value") -> Column:
     )
 
 
-def durations_ms(df: DataFrame) -> DataFrame:
-    """Add ``waiting_ms`` (Handling - Enter) and ``duration_ms`` (Ended - Handling).
-
-    Null when either term is null; negative values are kept.
-    """
-    return df.withColumns(
-        {
-            "waiting_ms": F.col("handling_ms") - F.col("enter_ms"),
-            "duration_ms": F.col("ended_ms") - F.col("handling_ms"),
-        }
-    )
-
-
 def call_durations(typed: DataFrame, unit_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Wait and call length per record, as doubles in units of ``unit_ms`` (minutes by default)."""
     return typed.select(

@@ -86,3 +86,16 @@ def test_generated_feeds_obey_their_laws(spark, sf0001, scratch):
     assert status.groupBy("call_no").count().where("count != 2").count() == 0
     roster = {r.value for r in spark.read.parquet(os.path.join(sf0001, "agent_roster.parquet")).collect()}
     assert {r.id for r in status.collect()} <= roster
+
+
+def test_exported_lines_read_back_as_typed_json(spark, sf0001, scratch):
+    from pyspark.sql import types as T
+
+    from callstream.sources.lines import source_jsonl
+
+    kpis.export_window_averages_jsonl(spark, sf0001, out_dir=f"{scratch}/lines")
+    schema = T.StructType([T.StructField("time", T.TimestampType()), T.StructField("AVG_WAITINGTIME", T.DoubleType()),
+                           T.StructField("AVG_PHONECALLDURATION", T.DoubleType())])
+    got = sorted(tuple(r) for r in source_jsonl(spark, f"{scratch}/lines", schema).collect())
+    expected = sorted(tuple(r) for r in kpis.window_averages_job(spark, sf0001).collect())
+    assert got == expected
