@@ -27,6 +27,7 @@ from callstream.sources.tables import stream_table
 from callstream.sources.topics import Topic, keyless_records, read_topic, source_kafka
 from callstream.streaming.runner import drain, file_sink, folders, run_paced, stream_session
 
+
 def kpi_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -183,10 +184,11 @@ def count_records_stream(
 
 
 def _logged(spark: SparkSession, path: str):
+    """The entry stored at ``path`` (one small JSON row), or None."""
     from pyspark.errors import AnalysisException
 
     try:
-        found = spark.read.json(path).collect()
+        found = spark.read.json(path).limit(1).collect()
     except AnalysisException:
         return None
     return found[0] if found else None
@@ -196,20 +198,23 @@ def _batch_start(spark: SparkSession, log: str, batch_id: int, first: int) -> in
     """Starting number of micro-batch ``batch_id``.
 
     A retried batch finds its own entry; a new batch starts after the
-    previous batch's entry. Only when that entry is missing (the first batch,
-    or a log started later) is the whole log read.
+    previous batch's entry. Only when that entry is missing (a log kept
+    elsewhere before) is the latest earlier entry looked up with an aggregate.
     """
+    from pyspark.errors import AnalysisException
+
     own = _logged(spark, f"{log}/batch={batch_id}")
     if own is not None:
         return own["start"]
     previous = _logged(spark, f"{log}/batch={batch_id - 1}") if batch_id > 0 else None
     if previous is not None:
         return previous["start"] + previous["count"]
-    whole = _logged(spark, log)
-    if whole is None:
+    try:
+        entries = spark.read.json(log).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
         return first
-    last = spark.read.json(log).where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return last[0]["start"] + last[0]["count"] if last else first
+    latest = entries.agg(F.max_by(F.col("start") + F.col("count"), F.col("batch_id")).alias("next")).first()
+    return latest["next"] if latest and latest["next"] is not None else first
 
 
 def number_lines_stream(
