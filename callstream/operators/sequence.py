@@ -18,13 +18,6 @@ from pyspark.sql import functions as F
 from callstream.session import shared_root
 
 
-def _target_partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
-
-
 def number_records(
     df: DataFrame,
     order_by: str,
@@ -36,12 +29,16 @@ def number_records(
 
     The result does not depend on the input's partitioning when ``order_by`` is
     unique. Runs two jobs: one to lay out and checkpoint the data, one to count
-    the rows of each partition.
+    the rows of each partition. Without ``partitions`` adaptive execution sizes
+    the range partitions by data volume (merging only neighbours, so their
+    order holds).
     """
     shared_root(df.sparkSession)
-    n_parts = _target_partitions(df, partitions)
+    ranged = (
+        df.repartitionByRange(partitions, F.col(order_by)) if partitions else df.repartitionByRange(F.col(order_by))
+    )
     laid_out = (
-        df.repartitionByRange(n_parts, F.col(order_by))
+        ranged
         .sortWithinPartitions(F.col(order_by))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

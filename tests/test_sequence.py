@@ -30,3 +30,9 @@ def test_count_and_rebalance(spark):
     mean = sum(sizes) / 20
     assert all(abs(s - mean) <= 0.1 * mean for s in sizes)
     assert spread.count() == 10007
+
+
+def test_number_records_with_adaptive_partitions(spark):
+    base = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"))
+    got = sorted((r.seq, r.k) for r in number_records(base.repartition(5), "k").collect())
+    assert got == [(i + 1, k) for i, k in enumerate(sorted(r.k for r in base.collect()))]
