@@ -72,3 +72,13 @@ def test_fill_nulls_by_type(spark):
                                "window_start timestamp, company_id long, avg_waiting_time double, min_operators long, s string")
     got = [tuple(r)[1:] for r in fill_nulls(df, ["company_id", "avg_waiting_time", "min_operators", "s"]).collect()]
     assert got == [(0, 0.0, 0, "x"), (3, 1.5, 7, "0")]
+
+
+def test_null_time_belongs_to_no_window(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("topic", T.StringType()),
+                           T.StructField("arrived_at", T.TimestampType()), T.StructField("value", T.StringType())])
+    df = spark.createDataFrame([(1, "t", at(1), call_line()), (2, "t", None, call_line())], schema)
+    got = company_kpis(ops.decode_calls(df)).collect()
+    assert [(r.window_start, r.company_id) for r in got] == [(at(0), 3)]
