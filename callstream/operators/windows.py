@@ -156,3 +156,4 @@ def fill_nulls(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame
         zero = F.lit("0") if t == "string" else F.lit(0).cast(t)
         repl[c] = F.coalesce(F.col(c), zero)
     return df.withColumns(repl)
+

@@ -36,3 +36,19 @@ def test_number_records_with_adaptive_partitions(spark):
     base = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"))
     got = sorted((r.seq, r.k) for r in number_records(base.repartition(5), "k").collect())
     assert got == [(i + 1, k) for i, k in enumerate(sorted(r.k for r in base.collect()))]
+
+
+def test_running_max_before_with_a_hot_time(spark):
+    import random
+
+    from callstream.operators.sequence import running_max_before
+
+    rnd = random.Random(3)
+    rows = [(i, 7 if i % 3 == 0 else rnd.randint(0, 50), rnd.randint(-1000, 1000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, t long, v long").repartition(4)
+    got = {r.id: r.max_before for r in running_max_before(df, "v", ["t", "id"]).collect()}
+    best, expected = None, {}
+    for i, t, v in sorted(rows, key=lambda r: (r[1], r[0])):
+        expected[i] = best
+        best = v if best is None else max(best, v)
+    assert got == expected
