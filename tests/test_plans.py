@@ -65,3 +65,18 @@ def test_rebuild_and_lifecycle_scans_prune_columns(jobs_to_check):
     text = plan_text(jobs_to_check["rebuild_calls"])
     assert "ReadSchema: struct<phone_nbr:string,event:string,time_stamp_long:bigint,arrived_at:timestamp>" in text
     assert "PushedFilters: [IsNotNull(phone_nbr)" in text
+
+
+def test_large_inputs_are_not_spread(spark, scratch):
+    from callstream.sources.tables import spread_input
+    from tests.helpers import FEED_SCHEMA, at, call_line
+
+    rows = [(i, "calls-east", at(i), call_line()) for i in range(64)]
+    folder = f"{scratch}/tables/call_feed.parquet"
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(16).write.parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.read.option("maxPartitionBytes", 1).parquet(folder)
+    assert many.rdd.getNumPartitions() >= cores
+    assert "RoundRobinPartitioning" not in plan_text(spread_input(many))
+    one = spark.read.parquet(folder).coalesce(1)
+    assert spread_input(one).rdd.getNumPartitions() == cores
