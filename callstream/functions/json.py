@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
+# Column that receives a line the strict parser rejects; named so that no feed key collides with it.
+CORRUPT_FIELD = "__callstream_unparsed_line__"
 
 # Parser options for strict JSON (Spark's defaults accept single quotes and NaN).
 STRICT_JSON_OPTIONS = {
