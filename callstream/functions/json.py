@@ -1,9 +1,9 @@
 """JSON text as it arrives on a feed: strict framing, decoding and encoding.
 
 Spark's ``from_json`` stops at the end of the first value and ignores anything
-after it, so ``{"a":1}{"a":2}`` would decode as ``{"a":1}``. ``one_json_value``
-closes that gap with two cheap tokenizer scans, and ``decode_json`` only keeps
-fields of lines that hold exactly one JSON object. Parsing is strict: single
+after it, so ``{"a":1}{"a":2}`` would decode as ``{"a":1}``. ``decode_json``
+therefore parses each line wrapped as ``[line]``, an array that must hold one
+object, and only keeps fields of lines that hold exactly one JSON object. Parsing is strict: single
 quotes and ``NaN`` are rejected, keys match case-sensitively and a repeated key
 keeps its last value.
 """
@@ -17,13 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Column that receives a line the strict parser rejects; named so that no feed key collides with it.
-CORRUPT_FIELD = "__callstream_unparsed_line__"
-
 # Parser options for strict JSON (Spark's defaults accept single quotes and NaN).
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -43,7 +39,7 @@ def one_json_value(text: Column | str) -> Column:
     """True when ``text`` holds one JSON value and nothing after it but white space.
 
     This checks framing only; validity is judged by the strict parser that
-    reads the value (``decode_json`` and ``normalize_json`` combine both).
+    reads the value (``normalize_json`` combines both).
 
     ``[text,0]`` must be an array of two elements: a second value or trailing
     text makes it longer or invalid (null). Text holding a ``]`` could close
@@ -58,10 +54,6 @@ def one_json_value(text: Column | str) -> Column:
     return F.coalesce((two == 2) & F.when(closes_early, one == 1).otherwise(F.lit(True)), F.lit(False))
 
 
-def starts_object(text: Column | str) -> Column:
-    return F.ltrim(_col(text)).startswith("{")
-
-
 def schema_from_sample(sample: str) -> T.StructType:
     """All-text schema whose fields are the sample record's top-level keys, sorted."""
     record = json.loads(sample)
@@ -70,30 +62,46 @@ def schema_from_sample(sample: str) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType(), True) for k in sorted(record)])
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+# Options for parsing ``[line]`` as an array of objects; a parse error makes the whole array null.
+ARRAY_JSON_OPTIONS = dict(STRICT_JSON_OPTIONS)
+
 
+def parsed_ok(parsed_list: Column, text: Column | str) -> Column:
+    """True when ``text`` was exactly one JSON object, given its parse as ``[text]``.
 
-def parsed_ok(parsed: Column, text: Column | str) -> Column:
-    """True when ``text`` was exactly one JSON object and ``parsed`` is its strict parse."""
+    The array parse fails (null) on invalid JSON and on a second value glued
+    on without a comma; a comma-separated second value makes the array
+    longer; a non-object makes the element null or the parse fail. Text
+    holding a ``]`` could close the array early and hide what follows, so
+    for it ``[text,0]`` must also be an array of exactly two elements.
+    """
     t = _col(text)
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & starts_object(t) & one_json_value(t)
+    closes_early = F.instr(t, "]") > 0
+    framed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    ok = (
+        (F.size(parsed_list) == 1)
+        & F.get(parsed_list, 0).isNotNull()
+        & F.when(closes_early, framed).otherwise(F.lit(True))
+    )
     return F.coalesce(ok, F.lit(False))
 
 
 def parse_once(df: DataFrame, schema: T.StructType, column: str = "value", keep: Iterable[str] = (),
                name: str = "_parsed") -> DataFrame:
-    """``keep`` columns, the text column and its strict parse in column ``name``.
-
-    The parse comes out of a one-row generator. Spark pushes a filter through
-    a projection by copying the projected expression into it, so a filter on
-    a decoded field would parse every line a second time (and, when the input
-    is spread over cores first, before the spread); a generator's output
-    cannot be pushed that way, so each line is parsed exactly once.
+    """``keep`` columns, the text column and its strict parse as ``[text]`` in column ``<name>_list``.
+
+    The text is parsed once, wrapped in brackets as an array of objects, which
+    both decodes the fields and exposes a glued second value (see
+    ``parsed_ok``). The parse comes out of a one-row generator: Spark pushes a
+    filter through a projection by copying the projected expression into it,
+    so a filter on a decoded field would parse every line a second time (and,
+    when the input is spread over cores first, before the spread); a
+    generator's output cannot be pushed that way.
     """
-    parsed = F.from_json(F.col(column), with_corrupt_field(schema), STRICT_JSON_OPTIONS)
+    wrapped = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(schema), ARRAY_JSON_OPTIONS)
     carried = [k for k in keep if k != column]
-    return df.select(*carried, column, F.inline(F.array(F.struct(parsed.alias(name)))))
+    return df.select(*carried, column, F.inline(F.array(F.struct(parsed.alias(f"{name}_list")))))
 
 
 def decode_json(
@@ -121,13 +129,14 @@ def decode_json(
 
 
 def with_parsed_ok(staged: DataFrame, column: str = "value", parsed: str = "_parsed", name: str = "_ok") -> DataFrame:
-    """Add the "exactly one JSON object" flag of a parsed line as column ``name``, computed once.
+    """Add the parsed object as ``parsed`` and its "exactly one JSON object" flag as ``name``.
 
-    Like the parse, the flag comes out of a one-row generator, so filters on it
-    or on fields guarded by it do not repeat the framing scans.
+    Both come out of a one-row generator, computed once per line, so filters on
+    the flag or on fields guarded by it do not repeat the framing work.
     """
-    ok = parsed_ok(F.col(parsed), column)
-    return staged.select("*", F.inline(F.array(F.struct(ok.alias(name)))))
+    parsed_list = F.col(f"{parsed}_list")
+    row = F.struct(F.get(parsed_list, 0).alias(parsed), parsed_ok(parsed_list, column).alias(name))
+    return staged.select("*", F.inline(F.array(row))).drop(f"{parsed}_list")
 
 
 def is_integer(text: Column | str) -> Column:
