@@ -129,3 +129,18 @@ def test_kpi_stream_reads_a_topic_like_files(spark, scratch):
     from_topic = jobs.call_kpis_stream(spark, tables, topic=topic)
     assert sorted(map(tuple, from_topic.collect())) == sorted(map(tuple, from_files.collect()))
     assert from_files.count() == 5
+
+
+def test_topic_to_file_resumes_without_loss_or_doubles(spark, scratch):
+    from callstream.sinks.topics import write_topic
+    from callstream.sources.topics import Topic, keyless_records
+
+    topic = Topic("calls", None, f"{scratch}/topics")
+    # Made-up lines, one empty and one broken.
+    first = spark.createDataFrame([("a",), ("",), ("{broken",)], "value string")
+    write_topic(keyless_records(first, "calls"), topic)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    assert sorted(r.value for r in jobs.topic_to_file(spark, topic, out_dir=out, checkpoint=ck).collect()) == ["", "a", "{broken"]
+    write_topic(keyless_records(spark.createDataFrame([("b",), ("a",)], "value string"), "calls"), topic)
+    again = jobs.topic_to_file(spark, topic, out_dir=out, checkpoint=ck)
+    assert sorted(r.value for r in again.collect()) == ["", "a", "a", "b", "{broken"]
