@@ -97,6 +97,7 @@ def call_kpis_event_time_stream(
     window: str = "5 seconds",
     delay: str = "90 minutes",
     state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Company KPIs per 5-second window of the Enter instant as a continuous job.
 
@@ -106,7 +107,7 @@ def call_kpis_event_time_stream(
     """
     out, ck = folders(spark, "call_kpis_event_time_stream", out_dir, checkpoint)
     with stream_session(spark, state_partitions):
-        drain(file_sink(kpi_stream(spark, tables_dir, "enter", window, delay), out, ck))
+        drain(file_sink(kpi_stream(spark, tables_dir, "enter", window, delay, max_files_per_trigger), out, ck))
     return spark.read.parquet(out)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callstream.operators.windows import window_aggregate
 from callstream.streaming import jobs
 from callstream.streaming.runner import drain, file_sink
-from tests.helpers import FEED_SCHEMA, at, call_line
+from tests.helpers import FEED_SCHEMA, at, call_line, ms
 
 
 def _add_file(spark, folder, rows, schema, stamp):
@@ -144,3 +144,25 @@ def test_topic_to_file_resumes_without_loss_or_doubles(spark, scratch):
     write_topic(keyless_records(spark.createDataFrame([("b",), ("a",)], "value string"), "calls"), topic)
     again = jobs.topic_to_file(spark, topic, out_dir=out, checkpoint=ck)
     assert sorted(r.value for r in again.collect()) == ["", "a", "a", "b", "{broken"]
+
+
+def test_event_time_stream_drops_and_counts_late_lines(spark, scratch, caplog):
+    import logging
+
+    tables = f"{scratch}/tables"
+    table = f"{tables}/call_feed.parquet"
+    def line(i, entered):
+        return (i, "calls-east", at(entered + 1), call_line(company=1, enter=ms(entered), handling=ms(entered), ended=ms(entered)))
+
+    # Spark drops a row behind the watermark that the previous micro-batch set, so the late line
+    # comes two files after the one that moved the watermark to 30 - 10 = 20 s.
+    _add_file(spark, table, [line(1, 0), line(2, 3), line(3, 30)], FEED_SCHEMA, 0)
+    _add_file(spark, table, [line(4, 31)], FEED_SCHEMA, 1)
+    _add_file(spark, table, [line(5, 1), line(6, 32)], FEED_SCHEMA, 2)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    with caplog.at_level(logging.WARNING, logger="callstream.streaming.runner"):
+        got = jobs.call_kpis_event_time_stream(
+            spark, tables, out_dir=out, checkpoint=ck, delay="10 seconds", max_files_per_trigger=1
+        )
+    assert [(r.window_start, r.min_operators) for r in got.collect()] == [(at(0), 166)]
+    assert any("dropped 1 late rows" in m for m in caplog.messages)
