@@ -38,7 +38,7 @@ def _col(c: Column | str) -> Column:
 def one_json_value(text: Column | str) -> Column:
     """True when ``text`` holds one JSON value and nothing after it but white space.
 
-    This checks framing only; validity is judged by the strict parser that
+    This checks framing only; validity is decided by the strict parser that
     reads the value (``normalize_json`` combines both).
 
     ``[text,0]`` must be an array of two elements: a second value or trailing
@@ -200,7 +200,7 @@ def encode_json_strings(fields: Mapping[str, Column | str]) -> Column:
 
 
 def normalize_json(text: Column | str) -> tuple[Column, Column]:
-    """Judge and canonicalise JSON text; return ``(ok, normalized)``.
+    """Check and canonicalise JSON text; return ``(ok, normalized)``.
 
     ``ok`` is true when the text is one valid JSON value whose objects repeat
     no key. ``normalized`` is the value without white space outside strings and

@@ -121,7 +121,7 @@ def integer_field_check(spark: SparkSession, tables_dir: str, sample: str = ops.
 
 
 def normalize_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge each line as JSON and write it compactly with sorted keys when it is valid."""
+    """Check each line as JSON and write it compactly with sorted keys when it is valid."""
     ok, normalized = normalize_json("value")
     return _feed(spark, tables_dir, spread=True).select("record_id", ok.alias("ok"), normalized.alias("normalized"))
 

@@ -372,7 +372,7 @@ def json_relay_to_topic(
     out, ck = folders(spark, "json_relay", out_dir, checkpoint)
     target = Topic(topic, bootstrap_servers, f"{out}/topics")
     ok, normalized = normalize_json("value")
-    judged = stream_table(spark, tables_dir, "call_feed", spread=True).select(
+    checked = stream_table(spark, tables_dir, "call_feed", spread=True).select(
         "record_id", "value", ok.alias("ok"), normalized.alias("normalized")
     )
 
@@ -393,7 +393,7 @@ def json_relay_to_topic(
         finally:
             batch.unpersist()
 
-    drain(judged.writeStream.option("checkpointLocation", ck).foreachBatch(relay))
+    drain(checked.writeStream.option("checkpointLocation", ck).foreachBatch(relay))
     return spark.read.parquet(f"{out}/delivered").select("record_id", "value")
 
 
