@@ -3,9 +3,9 @@
 Spark's ``from_json`` stops at the end of the first value and ignores anything
 after it, so ``{"a":1}{"a":2}`` would decode as ``{"a":1}``. ``decode_json``
 therefore parses each line wrapped as ``[line]``, an array that must hold one
-object, and only keeps fields of lines that hold exactly one JSON object. Parsing is strict: single
-quotes and ``NaN`` are rejected, keys match case-sensitively and a repeated key
-keeps its last value.
+object, and only keeps fields of lines that hold exactly one JSON object.
+Parsing is strict: single quotes and ``NaN`` are rejected, keys match
+case-sensitively and a repeated key keeps its last value.
 """
 
 from __future__ import annotations
@@ -62,10 +62,6 @@ def schema_from_sample(sample: str) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType(), True) for k in sorted(record)])
 
 
-# Options for parsing ``[line]`` as an array of objects; a parse error makes the whole array null.
-ARRAY_JSON_OPTIONS = dict(STRICT_JSON_OPTIONS)
-
-
 def parsed_ok(parsed_list: Column, text: Column | str) -> Column:
     """True when ``text`` was exactly one JSON object, given its parse as ``[text]``.
 
@@ -99,7 +95,8 @@ def parse_once(df: DataFrame, schema: T.StructType, column: str = "value", keep:
     generator's output cannot be pushed that way.
     """
     wrapped = F.concat(F.lit("["), F.col(column), F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(schema), ARRAY_JSON_OPTIONS)
+    # A parse error makes the whole array null, so no corrupt-record column is needed.
+    parsed = F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
     carried = [k for k in keep if k != column]
     return df.select(*carried, column, F.inline(F.array(F.struct(parsed.alias(f"{name}_list")))))
 
