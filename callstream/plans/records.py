@@ -1,8 +1,12 @@
 """Per-record jobs over the raw call feed: decoding, validation, measures and codecs.
 
-All of these are narrow (no shuffle) except ``aggregate_columns`` and
-``integer_field_check``, which aggregate partially before their single
-exchange, and ``count_records``, which is a global count.
+Most of these are narrow: one scan, per-line work, no shuffle (a small
+single-file input is first spread over the cores). The exceptions:
+``aggregate_columns``, ``integer_field_check`` and ``count_records``
+aggregate partially before their single exchange; ``calls_events_roundtrip``
+regroups events by call after a partial aggregate; ``number_lines`` range-
+partitions the feed on record_id; ``rebalance_feed`` redistributes rows on
+purpose.
 """
 
 from __future__ import annotations
