@@ -1,9 +1,12 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m callstream <job> <tables_dir> <out_dir> [key=value ...]
+    python -m callstream <job> <tables_dir> --explain [key=value ...]
 
 ``job`` is a job name such as ``call_kpis`` or ``rebuild_calls_stream``;
 extra ``key=value`` pairs become keyword arguments (numbers are converted).
+``--explain`` prints the job's formatted physical plan instead of writing
+(jobs that deliver output while they run, such as streams, still run).
 The session runs without Spark's web UI.
 """
 
@@ -42,7 +45,11 @@ def main(argv: list[str]) -> None:
     name, tables_dir, out_dir, *pairs = argv
     kwargs = {k: _value(v) for k, v in (p.split("=", 1) for p in pairs)}
     spark = SparkSession.builder.appName(f"callstream-{name}").config("spark.ui.enabled", "false").getOrCreate()
-    find_job(name)(spark, tables_dir, **kwargs).write.mode("errorifexists").parquet(out_dir)
+    result = find_job(name)(spark, tables_dir, **kwargs)
+    if out_dir == "--explain":
+        result.explain(mode="formatted")
+    else:
+        result.write.mode("errorifexists").parquet(out_dir)
 
 
 if __name__ == "__main__":
