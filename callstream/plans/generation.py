@@ -51,11 +51,12 @@ def generate_calls(
 ) -> DataFrame:
     """``n`` synthetic completed calls with the load generator's draws.
 
-    The phone pool is loaded first, as the generator does, and must not be
-    empty; phones themselves are attached by ``assign_keys``.
+    The phone list is opened first, as the generator does, so a run without
+    one fails before drawing; phones themselves are attached by
+    ``assign_keys`` and no column here depends on them.
     """
     use_utc(spark)
-    phone_pool(spark, tables_dir)
+    phone_pool(spark, tables_dir).schema
     return gen.generate_calls(spark, n, seed, start_ms)
 
 
