@@ -23,10 +23,12 @@ JOB_MODULES = (kpis, records, lifecycle, generation, serving, config, jobs)
 
 
 def find_job(name: str):
+    """The job function called ``name`` (or ``name_job``) defined in one of the job modules."""
     for module in JOB_MODULES:
-        job = getattr(module, name, None) or getattr(module, f"{name}_job", None)
-        if callable(job):
-            return job
+        for candidate in (f"{name}_job", name):
+            job = getattr(module, candidate, None)
+            if callable(job) and getattr(job, "__module__", None) == module.__name__:
+                return job
     raise SystemExit(f"unknown job {name!r}")
 
 

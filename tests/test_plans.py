@@ -80,3 +80,12 @@ def test_large_inputs_are_not_spread(spark, scratch):
     assert "RoundRobinPartitioning" not in plan_text(spread_input(many))
     one = spark.read.parquet(folder).coalesce(1)
     assert spread_input(one).rdd.getNumPartitions() == cores
+
+
+def test_no_single_partition_window_over_input_rows(spark, sf001):
+    numbered = records.number_lines(spark, sf001)
+    assert "Window" not in plan_text(numbered)
+    late = plan_text(kpis.late_call_lines(spark, sf001))
+    # The running maximum over input rows is a window partitioned by range partition; only the small
+    # table of per-partition maxima goes through a window without partitions.
+    assert re.search(r"Arguments: \[max\(enter_ms#\d+L?\) .*\], \[_part#\d+\], \[_row#", late), late
