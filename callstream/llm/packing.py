@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstream.llm.tokens import unit_ids
+from callstream.llm.tokens import text_encoder
 from callstream.session import run_folder
 
 BROADCAST_ROWS = 500_000
@@ -153,13 +153,13 @@ def tokenize_pieces(
     end = np.array([end_id], dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = unit_ids(tokenizer, dtype)
+        encode = text_encoder(tokenizer, dtype)
         part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows, pieces, starts, lengths, ids, ranks = [], [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                coded = units.text_ids(value.as_py() or "") + end
+                coded = encode(value.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(coded) // width, capacity)):
                     cut = coded[start * width : (start + capacity) * width]
                     length = len(cut) // width

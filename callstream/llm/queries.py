@@ -75,7 +75,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as rows of a token-id matrix of 2,048 columns, with segment ends and positions."""
     pieces = packing.tokenize_pieces(
-        documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"), end_id=50256, capacity=2048, dtype="<u2"
+        documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.tiktoken"), end_id=50256, capacity=2048, dtype="<u2"
     )
     return packing.sequence_matrix(packing.pack(pieces, 2048, packing.plan_best_fit_decreasing), 2048, pad_id=50256)
 

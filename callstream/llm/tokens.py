@@ -7,22 +7,25 @@ units, and a unit met before needs no second encoding.
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
-import regex
+import tiktoken
 from tokenizers import Tokenizer
 
-MEMORY_UNITS = 500_000
+MEMORY_UNITS = 1_500_000
 MEMORY_CHARS = 48
 
-# The split pattern of byte-level tokenizers.
-PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Outside these ranges the regex module and the library may class characters by different Unicode versions.
-UNSETTLED = re.compile("[^\x00-԰‐-⁐ぁ-ゖァ-ヺ一-龥가-힣]")
+# The split pattern of byte-level tokenizers, for texts without the characters in UNSETTLED: those that Python's
+# character classes, or its Unicode version, may sort differently.
+PRE_TOKENS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+UNSETTLED = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0530\u2010-\u2050\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
+CLOSING = re.compile(r"(?<=[^\W_\u0130])[.,](?=\s)")  # U+0130 ends in a combining mark when folded
 
 
 def tokenizer_path(name: str) -> str:
@@ -45,17 +48,26 @@ class Units:
             raise ValueError(f"{path}: only plain byte-level splitting is supported")
         if not self.byte_level and not splitter["pretokenizers"][0].get("invert"):
             raise ValueError(f"{path}: only tokenizers that drop white space are supported")
+        self.folds = '"Lowercase"' in json.dumps(settings["normalizer"])
         self.added = re.compile("(" + "|".join(re.escape(token["content"]) for token in added) + ")") if added else None
 
     def __call__(self, text: str) -> list[str]:
-        if not self.byte_level:  # white space separates words and is dropped; added tokens are found inside words
-            return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        if not self.byte_level:
+            return self._words(text)
         parts = self.added.split(text) if self.added else [text]
         units = self._pre_tokens(parts[0])
         for at in range(1, len(parts), 2):
             units += [parts[at], *self._pre_tokens(parts[at + 1])]
         return units
 
+    def _words(self, text: str) -> list[str]:
+        """Words with added tokens left inside. Case is folded as the tokenizer does, and a comma or full stop
+        that closes a word stands alone, so that fewer different words come up."""
+        folded = text.encode("utf-8").lower().decode("utf-8")  # A-Z only
+        if self.folds and not (self.added and self.added.search(folded)):
+            text = folded
+        return CLOSING.sub(r" \g<0>", text).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
     def _pre_tokens(self, text: str) -> list[str]:
         if UNSETTLED.search(text):
             return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
@@ -84,3 +96,22 @@ class UnitIds(dict):
 @cache  # one per worker process, so tasks share what has been encoded
 def unit_ids(path: str, dtype: str = "<u4") -> UnitIds:
     return UnitIds(path, dtype)
+
+
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@cache
+def byte_level_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file (base64 token and rank per line)."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def text_encoder(path: str, dtype: str) -> Callable[[str], bytes]:
+    """Text to its token ids as little-endian bytes, by a ``.tiktoken`` rank file or a ``tokenizers`` JSON file."""
+    if path.endswith(".tiktoken"):
+        encode = byte_level_encoding(path).encode_ordinary
+        return lambda text: np.array(encode(text), dtype).tobytes()
+    return unit_ids(path, dtype).text_ids
