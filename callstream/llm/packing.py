@@ -216,7 +216,7 @@ def sequence_matrix(packed: DataFrame, capacity: int, pad_id: int = 0, dtype: st
 
     ``ids`` holds ``capacity`` little-endian ids, padded with ``pad_id``: the rows of
     a file, put end to end, are a matrix. ``segment_ends`` are the cumulative segment
-    lengths from 0, and ``positions`` count from 0 again at each segment. ``doc_ids``
+    lengths from 0, and ``position_resets`` the offsets at which positions count from 0 again. ``doc_ids``
     and ``starts`` tell which document, and which of its tokens, opens each segment.
     """
     pad = np.array([pad_id], dtype).tobytes()
@@ -226,6 +226,6 @@ def sequence_matrix(packed: DataFrame, capacity: int, pad_id: int = 0, dtype: st
         "sequence_id",
         F.rpad(joined, capacity * len(pad), F.lit(pad)).alias("ids"),
         F.concat(F.array(F.lit(0).cast("long")), F.transform("segments", lambda s: s["offset"] + s["length"])).alias("segment_ends"),
-        F.flatten(F.transform("segments", lambda s: F.sequence(F.lit(0), (s["length"] - 1).cast("int")))).alias("positions"),
+        F.col("segments.offset").alias("position_resets"),
         F.col("segments.doc_id").alias("doc_ids"), F.col("segments.start").alias("starts"),
     )
