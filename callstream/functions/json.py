@@ -27,8 +27,8 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-# Text that is an optional sign and ASCII digits, nothing else.
-INTEGER_TEXT_PATTERN = "^[+-]?[0-9]+$"
+# Text that is an optional sign and ASCII digits, nothing else ($ would also match before a final line break).
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -153,7 +153,7 @@ def strict_long(text: Column | str) -> Column:
 
 def strict_long_sql(name: str) -> str:
     """SQL text of ``strict_long`` over a column, for settings written as SQL."""
-    return f"CASE WHEN `{name}` RLIKE '{INTEGER_TEXT_PATTERN}' THEN TRY_CAST(`{name}` AS BIGINT) END"
+    return f"CASE WHEN `{name}` RLIKE r'{INTEGER_TEXT_PATTERN}' THEN TRY_CAST(`{name}` AS BIGINT) END"
 
 
 def variant_string(v: Column | str) -> Column:

@@ -12,12 +12,13 @@ PHONE_FORMAT_CHARS = " ()-"
 MIN_RENDERABLE_MS = -62135596800000
 MAX_RENDERABLE_MS = 253402300799999
 
+# Patterns end in \z: $ would also match before a final line break.
 # Time text with a date, a space or T, a time and an optional 1-3 digit fraction.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 # The same with a space only and a required fraction, as agent status events write it.
-STATUS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}$"
+STATUS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}\z"
 # Whole-second time text as the serving table writes it.
-SECOND_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SECOND_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,6 +30,12 @@ def clean_phones(text: Column | str) -> Column:
     return F.translate(_col(text), PHONE_FORMAT_CHARS, "")
 
 
+def epoch_timestamp(ms: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; an instant outside years 1 to 9999 gives null."""
+    m = _col(ms)
+    return F.when(m.between(MIN_RENDERABLE_MS, MAX_RENDERABLE_MS), F.timestamp_millis(m))
+
+
 def format_epoch_ms(ms: Column | str) -> Column:
     """Epoch milliseconds as UTC text ``yyyy-MM-dd HH:mm:ss.f``.
 
@@ -60,7 +67,7 @@ def format_second_time(ts: Column | str) -> Column:
 
 
 # A finite decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_number(text: Column | str) -> Column:

@@ -117,11 +117,14 @@ def quarantine_reason(column: str = "value") -> Column:
 
 
 def call_durations(typed: DataFrame, unit_ms: int = MS_PER_MINUTE) -> DataFrame:
-    """Wait and call length per record, as doubles in units of ``unit_ms`` (minutes by default)."""
+    """Wait and call length per record, as doubles in units of ``unit_ms`` (minutes by default).
+
+    A difference beyond 64 bits is null, here and in every other measure.
+    """
     return typed.select(
         "record_id",
-        ((F.col("handling_ms") - F.col("enter_ms")) / F.lit(unit_ms)).alias("waiting_time"),
-        ((F.col("ended_ms") - F.col("handling_ms")) / F.lit(unit_ms)).alias("duration"),
+        (F.try_subtract("handling_ms", "enter_ms") / F.lit(unit_ms)).alias("waiting_time"),
+        (F.try_subtract("ended_ms", "handling_ms") / F.lit(unit_ms)).alias("duration"),
     )
 
 
@@ -143,8 +146,8 @@ def call_durations_strict(decoded: DataFrame, time_col: str = "arrived_at") -> D
     e, h, d = (F.col(c).cast("long") for c in ("Enter", "Handling", "Ended"))
     return guarded.select(
         time_col,
-        ((h - e) / F.lit(MS_PER_MINUTE)).alias("waiting_time"),
-        ((d - h) / F.lit(MS_PER_MINUTE)).alias("duration"),
+        (F.try_subtract(h, e) / F.lit(MS_PER_MINUTE)).alias("waiting_time"),
+        (F.try_subtract(d, h) / F.lit(MS_PER_MINUTE)).alias("duration"),
     )
 
 
@@ -187,8 +190,8 @@ def rebuild_calls(
     if time_col is not None:
         keys.append(F.window(time_col, window).alias("window"))
     agg = spread.groupBy(*keys).agg(
-        (F.max("handling") - F.max("enter")).alias("waiting_time"),
-        (F.max("ended") - F.max("handling")).alias("duration"),
+        F.try_subtract(F.max("handling"), F.max("enter")).alias("waiting_time"),
+        F.try_subtract(F.max("ended"), F.max("handling")).alias("duration"),
     )
     out = list(key_cols)
     if keep_window and time_col is not None:

@@ -70,8 +70,8 @@ def kpi_measures(typed: DataFrame) -> DataFrame:
     """Wait and call length in integer milliseconds, named for the KPI aggregates."""
     return typed.withColumns(
         {
-            "waiting_time": F.col("handling_ms") - F.col("enter_ms"),
-            "duration": F.col("ended_ms") - F.col("handling_ms"),
+            "waiting_time": F.try_subtract("handling_ms", "enter_ms"),
+            "duration": F.try_subtract("ended_ms", "handling_ms"),
         }
     )
 

@@ -51,12 +51,13 @@ def generate_calls(
 ) -> DataFrame:
     """``n`` synthetic completed calls with the load generator's draws.
 
-    The phone list is opened first, as the generator does, so a run without
-    one fails before drawing; phones themselves are attached by
+    The phone pool is loaded first, as the generator does, so a run without any
+    phone fails before drawing; phones themselves are attached by
     ``assign_keys`` and no column here depends on them.
     """
     use_utc(spark)
-    phone_pool(spark, tables_dir).schema
+    if phone_pool(spark, tables_dir).where("available").count() == 0:
+        raise ValueError("the phone list holds no number to call from")
     return gen.generate_calls(spark, n, seed, start_ms)
 
 

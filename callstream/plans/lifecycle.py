@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstream.functions.text import STATUS_TIME_PATTERN, TIME_TEXT_PATTERN, parse_time_text
+from callstream.functions.text import STATUS_TIME_PATTERN, TIME_TEXT_PATTERN, epoch_timestamp, parse_time_text
 from callstream.operators import calls as ops
 from callstream.operators.joins import interval_join
 from callstream.plans.records import TYPED_CALLS_CTE, typed_call_rows
@@ -14,7 +14,7 @@ from callstream.sinks.files import read_written
 from callstream.sources.tables import read_table
 
 # A phone number as the feeds carry it: exactly ten ASCII digits.
-PHONE_PATTERN = "^[0-9]{10}$"
+PHONE_PATTERN = r"^[0-9]{10}\z"
 
 
 def _lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,10 +40,8 @@ def rebuild_calls(spark: SparkSession, tables_dir: str, window: str = "5 seconds
 
 def rebuild_calls_event_time(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
     """As ``rebuild_calls`` with windows on each event's own time instead of its arrival."""
-    events = _lifecycle(spark, tables_dir).where(
-        F.col("phone_nbr").isNotNull() & F.col("time_stamp_long").isNotNull()
-    )
-    timed = events.withColumn("event_at", F.timestamp_millis("time_stamp_long"))
+    events = _lifecycle(spark, tables_dir).where(F.col("phone_nbr").isNotNull())
+    timed = events.withColumn("event_at", epoch_timestamp("time_stamp_long")).where("event_at IS NOT NULL")
     return ops.rebuild_calls(ops.spread_events(timed), time_col="event_at", window=window)
 
 
@@ -72,7 +70,7 @@ def validate_lifecycle_events(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or run_folder(spark, "lifecycle_checked")
     verdict = checked.withColumn("valid", F.col("reason").isNull()).withColumn("output", _output_name())
     verdict.write.partitionBy("output").parquet(out)
-    return read_written(spark, out).select("event_no", "valid", "reason")
+    return read_written(spark, out, schema=verdict.schema).select("event_no", "valid", "reason")
 
 
 def clean_status() -> Column:
@@ -103,14 +101,15 @@ def decode_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | Non
         & F.col("phone_nbr").isNotNull()
     )
     out = out_dir or run_folder(spark, "agent_status_checked")
-    decoded.withColumn("valid", valid).withColumn("output", _output_name()).write.partitionBy("output").parquet(out)
-    return read_written(spark, out).select("status_no", "id", "status_clean", "event_at", "phone_nbr", "valid")
+    verdict = decoded.withColumn("valid", valid).withColumn("output", _output_name())
+    verdict.write.partitionBy("output").parquet(out)
+    return read_written(spark, out, schema=verdict.schema).select("status_no", "id", "status_clean", "event_at", "phone_nbr", "valid")
 
 
 def pickup_calls(typed: DataFrame) -> DataFrame:
     """Left side of the pickup join: calls with a phone and a pickup instant."""
     return typed.where(F.col("phone").isNotNull() & F.col("handling_ms").isNotNull()).select(
-        "record_id", "phone", "handling_ms", F.timestamp_millis("handling_ms").alias("handling_at")
+        "record_id", "phone", "handling_ms", epoch_timestamp("handling_ms").alias("handling_at")
     )
 
 

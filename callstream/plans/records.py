@@ -83,7 +83,7 @@ def decode_calls_typed(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     out = out_dir or run_folder(spark, "decode_calls_typed")
     table.write.partitionBy("output").parquet(out)
-    return read_written(spark, out).where(F.col("output") == "typed").select(*TYPED_COLUMNS)
+    return read_written(spark, out, schema=table.schema).where(F.col("output") == "typed").select(*TYPED_COLUMNS)
 
 
 def typed_call_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,13 +219,13 @@ def sql_over_feed_view(
     spark: SparkSession,
     tables_dir: str,
     view: str = "PhoneEvent",
-    statement: str = "SELECT * FROM PhoneEvent",
+    statement: str | None = None,
     sample: str = ops.SHIPPED_SAMPLE,
 ) -> DataFrame:
-    """Register the decoded feed (text fields and arrived_at) as ``view`` and run ``statement``."""
+    """Register the decoded feed (text fields and arrived_at) as ``view`` and run ``statement`` (by default, select every row)."""
     decoded = decode_by_sample(spark, tables_dir, sample)
     fields = schema_from_sample(sample).fieldNames()
-    return sql_over_view(decoded.select(*fields, "arrived_at"), view, statement)
+    return sql_over_view(decoded.select(*fields, "arrived_at"), view, statement or f"SELECT * FROM `{view}`")
 
 
 def sql_over_view(df: DataFrame, view: str, statement: str) -> DataFrame:

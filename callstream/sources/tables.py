@@ -33,6 +33,10 @@ def spread_stream(spark: SparkSession, stream: DataFrame, single_file: bool) ->
     return stream
 
 
+# Most input that one micro-batch of a stream takes, so that a backlog is not held in state at once.
+MAX_BATCH_BYTES = 16 << 30
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
@@ -53,8 +57,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger or MAX_BATCH_BYTES)
     if table_is_single_file(tables_dir, name):
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
         return spread_stream(spark, stream, spread)

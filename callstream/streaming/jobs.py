@@ -9,18 +9,20 @@ resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstream.functions.json import normalize_json
+from callstream.functions.text import epoch_timestamp
 from callstream.operators import calls as ops
 from callstream.operators import generate as gen
 from callstream.operators.sequence import count_rows, number_records
 from callstream.operators.windows import company_kpis
-from callstream.plans.generation import phone_pool
+from callstream.plans.generation import DEFAULT_CALLS, phone_pool
 from callstream.plans.lifecycle import busy_events, match_pickups, pickup_calls
 from callstream.session import use_utc
-from callstream.sinks.files import sink_console
+from callstream.sinks.files import print_lines
 from callstream.sinks.topics import sink_kafka, write_topic
 from callstream.sources.lines import source_replay
 from callstream.sources.tables import stream_table
@@ -28,6 +30,23 @@ from callstream.sources.topics import Topic, keyless_records, read_topic, source
 from callstream.streaming.runner import drain, file_sink, folders, run_paced, stream_session
 
 
+def arrives_in_time(time: str, delay: str) -> Column:
+    """True for rows that arrive at or after their event time and within ``delay`` of it.
+
+    The watermark then never passes a row still to come when the feed is read in
+    arrival order: it trails the latest such time by ``delay``.
+    """
+    on_time = F.col("arrived_at").between(F.col(time), F.col(time) + F.expr(f"INTERVAL {delay}"))
+    return F.coalesce(on_time, F.lit(False))
+
+
+def write_late_calls(spark: SparkSession, tables_dir: str, instant: str, delay: str, out: str, checkpoint: str) -> None:
+    """Write the calls that ``arrives_in_time`` rejects, with their typed fields, to ``out``."""
+    typed = ops.decode_calls(stream_table(spark, tables_dir, "call_feed", spread=True)).where(F.col(instant).isNotNull())
+    late = typed.withColumn("_time", epoch_timestamp(instant)).where(~arrives_in_time("_time", delay)).drop("_time")
+    drain(file_sink(late, out, checkpoint))
+
+
 def kpi_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -54,7 +73,7 @@ def kpi_stream(
         feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger, spread=True)
         typed = ops.decode_calls(feed)
     if time == "enter":
-        typed = typed.where(F.col("enter_ms").isNotNull()).withColumn("_time", F.timestamp_millis("enter_ms"))
+        typed = typed.withColumn("_time", epoch_timestamp("enter_ms")).where(arrives_in_time("_time", delay))
     elif time == "processing":
         typed = typed.withColumn("_time", F.current_timestamp())
     elif time == "arrived_at":
@@ -103,11 +122,13 @@ def call_kpis_event_time_stream(
 
     A call is sent when it ends, up to about 85 minutes after its Enter
     instant (25 minutes' wait, 60 minutes' talk), so the default watermark
-    delay is 90 minutes; rows later than that are dropped by the watermark.
+    delay is 90 minutes. Calls later than that, or that arrive before their Enter
+    instant, are written to ``<out_dir>-late`` instead.
     """
     out, ck = folders(spark, "call_kpis_event_time_stream", out_dir, checkpoint)
     with stream_session(spark, state_partitions):
         drain(file_sink(kpi_stream(spark, tables_dir, "enter", window, delay, max_files_per_trigger), out, ck))
+    write_late_calls(spark, tables_dir, "enter_ms", delay, f"{out}-late", f"{ck}-late")
     return spark.read.parquet(out)
 
 
@@ -119,16 +140,20 @@ def call_kpis_processing_time(
     window: str = "5 seconds",
     delay: str = "2 seconds",
     state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Company KPIs with windows on processing time, as the shipped socket job computes them.
 
     Every line of a micro-batch gets that batch's time, so results depend on
     when batches run; a window is emitted once a later batch moves the
-    watermark past its end.
+    watermark past its end. ``interval`` spaces the micro-batches out; without it
+    they follow each other at once.
     """
     out, ck = folders(spark, "call_kpis_processing_time", out_dir, checkpoint)
     with stream_session(spark, state_partitions):
-        drain(file_sink(kpi_stream(spark, tables_dir, "processing", window, delay), out, ck))
+        writer = file_sink(kpi_stream(spark, tables_dir, "processing", window, delay, max_files_per_trigger), out, ck)
+        run_paced(writer, interval) if interval else drain(writer)
     return spark.read.parquet(out)
 
 
@@ -260,15 +285,13 @@ def echo_feed(
 ) -> DataFrame:
     """Relay every call-feed line unchanged to the console (no truncation).
 
-    The console sink prints a micro-batch from Spark's driver, so each batch
-    is bounded to ``max_files_per_trigger`` files. A second query over the same
-    source appends the relayed lines to a text folder, whose lines are returned.
+    Each task prints its own lines. A second query over the same source appends
+    the relayed lines to a text folder, whose lines are returned.
     """
     out, ck = folders(spark, "echo_feed", out_dir, checkpoint)
     if console:
         paced = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger=max_files_per_trigger)
-        printer = sink_console(paced.select("value"), f"{ck}/console")
-        drain(printer)
+        drain(print_lines(paced, "value", f"{ck}/console"))
     lines = stream_table(spark, tables_dir, "call_feed").select("value")
     drain(file_sink(lines, out, f"{ck}/file", fmt="text"))
     return spark.read.text(out)
@@ -314,23 +337,47 @@ def pickup_join_stream(
     out_dir: str | None = None,
     checkpoint: str | None = None,
     bound_ms: int = 2000,
-    delay: str = "2 seconds",
+    delay: str = "90 minutes",
     state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pickup join of two streams: calls at their pickup instant and agent Busy events.
 
-    Both sides carry a watermark ``delay`` behind their latest event time; a
-    call is matched to Busy events of its phone up to ``bound_ms`` after
-    pickup, and a call without a match is written once the watermark passes.
+    A call is sent at hang-up, long after its pickup, so both sides carry a
+    watermark ``delay`` behind their latest event time. A call is matched to Busy
+    events of its phone up to ``bound_ms`` after pickup, and written without a match
+    once the watermark passes. Calls that arrive more than ``delay`` after their
+    pickup, or before it, go to ``<out_dir>-late`` instead.
+
+    With folders of its own to resume from, the job leaves the latest calls waiting
+    for events still to come. A run without them is final: a last tick, later than
+    any event, lets every waiting call out.
     """
     use_utc(spark)
     out, ck = folders(spark, "pickup_join_stream", out_dir, checkpoint)
-    calls = pickup_calls(ops.decode_calls(stream_table(spark, tables_dir, "call_feed", spread=True))).withWatermark(
-        "handling_at", delay
-    )
-    busy = busy_events(stream_table(spark, tables_dir, "agent_status")).withWatermark("busy_at", delay)
+    ticks = f"{ck}-ticks"
+    spark.createDataFrame([], "tick timestamp").write.mode("append").parquet(ticks)
+    feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger, spread=True)
+    status = stream_table(spark, tables_dir, "agent_status", max_files_per_trigger)
+
+    def joined() -> DataFrame:
+        tick = spark.readStream.schema("tick timestamp").parquet(ticks)
+        calls = ops.decode_calls(feed).withColumn("_time", epoch_timestamp("handling_ms")).where(arrives_in_time("_time", delay))
+        # Ticks carry keys of their own: rows without a key would be filtered out before they move the watermark.
+        calls = pickup_calls(calls).unionByName(
+            tick.select(F.lit("call tick").alias("phone"), F.col("tick").alias("handling_at")), allowMissingColumns=True
+        )
+        busy = busy_events(status).unionByName(
+            tick.select(F.lit("agent tick").alias("phone_nbr"), F.col("tick").alias("busy_at")), allowMissingColumns=True
+        )
+        return match_pickups(calls.withWatermark("handling_at", delay), busy.withWatermark("busy_at", delay), bound_ms)
+
     with stream_session(spark, state_partitions):
-        drain(file_sink(match_pickups(calls, busy, bound_ms), out, ck))
+        drain(file_sink(joined(), out, ck))
+        if out_dir is None and checkpoint is None:
+            spark.sql("SELECT TIMESTAMP '9999-01-01 00:00:00' AS tick").write.mode("append").parquet(ticks)
+            drain(file_sink(joined(), out, ck))
+    write_late_calls(spark, tables_dir, "handling_ms", delay, f"{out}-late", f"{ck}-late")
     return spark.read.parquet(out)
 
 
@@ -414,20 +461,17 @@ def topic_to_file(
     return spark.read.text(out)
 
 
-_LIMIT_REACHED = "call generation reached its limit"
-
-
 def generate_call_stream(
     spark: SparkSession,
     tables_dir: str,
-    n: int | None = 500,
+    n: int | None = DEFAULT_CALLS,
     rate: int = 50,
     seed: int = 0,
     start_ms: int = gen.DEFAULT_START_MS,
     percent: int = 100,
     out_dir: str | None = None,
     checkpoint: str | None = None,
-    timeout: float | None = 600,
+    timeout: float | None = None,
     topic: Topic | None = None,
 ) -> DataFrame:
     """Emit generated calls as wire JSON lines, ``rate`` calls per second, in call_no order.
@@ -451,6 +495,8 @@ def generate_call_stream(
     calls = pool.lookup(gen.calls_from_numbers(numbers, seed, start_ms), seed, "call_no", "phone", "phone")
     feed = calls.select("call_no", ops.call_json().alias("value"))
 
+    reached: list[int] = []
+
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -463,14 +509,15 @@ def generate_call_stream(
                 else:
                     keyless_records(written, topic.name).write.mode("overwrite").parquet(f"{topic.folder}/batch={batch_id}")
             if n is not None and batch.where(F.col("call_no") >= F.lit(n)).limit(1).count() > 0:
-                raise RuntimeError(_LIMIT_REACHED)
+                reached.append(batch_id)
+                raise StopIteration(f"all {n} calls are written")  # ends the run before this batch is committed
         finally:
             batch.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", ck).foreachBatch(emit)
     try:
         run_paced(writer, "1 second", done=lambda query: query.exception() is not None, poll_seconds=0.2, timeout=timeout)
-    except Exception as error:
-        if _LIMIT_REACHED not in str(error):
+    except StreamingQueryException:
+        if not reached:
             raise
     return spark.read.parquet(out).select("call_no", "value")
