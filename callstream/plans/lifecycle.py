@@ -79,15 +79,10 @@ def clean_status() -> Column:
     return F.when(s == "busy", F.lit(ops.BUSY)).when(s == "available", F.lit(ops.AVAILABLE))
 
 
-def decode_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate agent status events: clean the label, parse the time, quarantine failures.
-
-    One pass writes a Parquet table split by ``output`` (``clean`` or
-    ``quarantine``).
-    """
+def checked_agent_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent status events with a clean label, a parsed time and whether all four fields are present."""
     use_utc(spark)
-    status = read_table(spark, tables_dir, "agent_status")
-    decoded = status.select(
+    decoded = read_table(spark, tables_dir, "agent_status").select(
         "status_no",
         "id",
         clean_status().alias("status_clean"),
@@ -100,8 +95,17 @@ def decode_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | Non
         & F.col("id").isNotNull()
         & F.col("phone_nbr").isNotNull()
     )
+    return decoded.withColumn("valid", valid)
+
+
+def decode_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate agent status events: clean the label, parse the time, quarantine failures.
+
+    One pass writes a Parquet table split by ``output`` (``clean`` or
+    ``quarantine``).
+    """
+    verdict = checked_agent_status(spark, tables_dir).withColumn("output", _output_name())
     out = out_dir or run_folder(spark, "agent_status_checked")
-    verdict = decoded.withColumn("valid", valid).withColumn("output", _output_name())
     verdict.write.partitionBy("output").parquet(out)
     return read_written(spark, out, schema=verdict.schema).select("status_no", "id", "status_clean", "event_at", "phone_nbr", "valid")
 
