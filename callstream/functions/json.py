@@ -11,8 +11,10 @@ case-sensitively and a repeated key keeps its last value.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ STRICT_JSON_OPTIONS = {
 # Text that is an optional sign and ASCII digits, nothing else ($ would also match before a final line break).
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Text that may hold numbers too long or too large for Spark's variant type, or characters beyond U+FFFF (plain or
+# escaped), which Spark sorts before some smaller ones.
+BEYOND_VARIANT_PATTERN = r"[0-9]{19}|[0-9][eE][+-]?[0-9]|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -196,15 +202,47 @@ def encode_json_strings(fields: Mapping[str, Column | str]) -> Column:
     return F.to_json(F.struct(*[_col(v).alias(k) for k, v in fields.items()]))
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _canonical(value: object) -> str:
+    """Compact JSON text of a parsed value, keys sorted by code point."""
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, list):
+        return "[" + ",".join([_canonical(item) for item in value]) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join([f"{_canonical(key)}:{_canonical(value[key])}" for key in sorted(value)]) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _canonical_texts(texts: pa.Array) -> pa.Array:
+    """Canonical JSON of each text; null for null and for what is not JSON."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5000))  # Spark's parser allows 1,000 levels of nesting
+    out: list[bytes | None] = []
+    for text in texts.to_pylist():
+        try:
+            value = None if text is None else _canonical(json.loads(text, parse_int=_Number, parse_float=_Number))
+        except ValueError:
+            value = None
+        # Half of a surrogate pair, which UTF-8 cannot hold, stays an escape.
+        out.append(None if value is None else value.encode("utf-8", "backslashreplace"))
+    return pa.array(out, pa.binary()).cast(pa.string())
+
+
 def normalize_json(text: Column | str) -> tuple[Column, Column]:
     """Check and canonicalise JSON text; return ``(ok, normalized)``.
 
     ``ok`` is true when the text is one valid JSON value whose objects repeat
     no key. ``normalized`` is the value without white space outside strings and
-    with object keys sorted at every level (Spark's variant encoding does both),
-    or null when not ok.
+    with object keys sorted by code point at every level, or null when not ok.
+    Spark's variant encoding does both for ordinary text. The rare text that it
+    would change (see ``BEYOND_VARIANT_PATTERN``) is rewritten in Arrow batches,
+    with its numbers as they were spelled; other rows reach Python as nulls.
     """
     t = _col(text)
     v = F.try_parse_json(t)
     ok = F.coalesce(v.isNotNull() & one_json_value(t), F.lit(False))
-    return ok, F.when(ok, F.to_json(v))
+    exact = F.arrow_udf(_canonical_texts, "string")(F.when(t.rlike(BEYOND_VARIANT_PATTERN), t))
+    return ok, F.when(ok, F.coalesce(exact, F.to_json(v)))

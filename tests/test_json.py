@@ -152,6 +152,24 @@ def test_normalize_json(spark):
     assert json.loads(got[0][1]) == json.loads(lines[0])
 
 
+def test_normalize_json_keeps_large_numbers_and_sorts_by_code_point(spark):
+    # Made-up lines: numbers beyond 38 digits and beyond doubles, keys on both sides of U+FFFF, half a surrogate pair.
+    digits = "123456789012345678901234567890123456789012345"
+    nested = "[" * 900 + digits + "]" * 900
+    lines = [f'{{"b": {digits}, "a": [ -0.{digits} ]}}', '{"x": 1E400}', '{"\U0001f600": 1, "\uff21": 2}',
+             '{"\\ud83d\\ude00": 1, "\uff21": {"z": true, "y": null}}', '["\\ud83d"]', nested, f"{digits} x", '{"a":1e2,"a":1}']
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, value string")
+    ok, normalized = normalize_json("value")
+    got = {r.i: (r.ok, r.n) for r in df.select("i", ok.alias("ok"), normalized.alias("n")).collect()}
+    assert got[0] == (True, f'{{"a":[-0.{digits}],"b":{digits}}}')
+    assert got[1] == (True, '{"x":1E400}')
+    assert got[2] == (True, '{"\uff21":2,"\U0001f600":1}')
+    assert got[3] == (True, '{"\uff21":{"y":null,"z":true},"\U0001f600":1}')
+    assert got[4] == (True, '["\\ud83d"]')
+    assert got[5] == (True, nested)
+    assert got[6] == got[7] == (False, None)
+
+
 @pytest.mark.parametrize("x", [0.0, 7.650337070926387, 1e-5, 1.2345678901234567e-5, 123456789.123, 5e-4, -3.25, 1.0 / 3])
 def test_double_text_reads_back(spark, x):
     text = spark.createDataFrame([(x,)], "x double").select(double_text("x")).first()[0]
