@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and
 units after a number turn into typed placeholders, other words are folded to
-lower case. Windows of five template words are joined by hash. The values in the
-placeholders are then compared along each passage: a re-parameterised question
-replaces every value by one other value throughout.
+lower case. A capitalised word that opens a sentence may be a name or not, so its
+windows come in both readings. Windows of five template words are joined by hash.
+The values in the placeholders are then compared along each passage: a
+re-parameterised question replaces every value by one other value throughout.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callstream.llm.batches import text_chunks
@@ -57,7 +58,10 @@ class _WordCodes(dict):
 
 
 def _windows(texts: list[str], codes: _WordCodes, wanted: np.ndarray | None, source: bool):
-    """Text number, word position, hash and slot values of the template windows whose hash passes ``wanted``."""
+    """Text number, word position, hash, slot values and reading of the template windows whose hash passes ``wanted``.
+
+    The reading is true where a capitalised sentence opener is taken for a name.
+    """
     found = [WORDS.findall(text) for text in texts]
     words = [word for words in found for word in words]
     text_of = np.repeat(np.arange(len(texts)), [len(words) for words in found])
@@ -74,29 +78,45 @@ def _windows(texts: list[str], codes: _WordCodes, wanted: np.ndarray | None, sou
     kept = np.flatnonzero(kind != STOP)
     size = len(kept) - WINDOW_WORDS + 1
     if size <= 0:
-        return [np.zeros(0, np.int64)] * 3 + [[]]
-    symbol, text_of, literal = symbol[kept], text_of[kept], ~slot[kept]
-    value, literals = np.zeros(size, np.uint64), np.zeros(size, np.int64)
+        return [np.zeros(0, np.int64)] * 3 + [[], np.zeros(0, bool)]
+    symbol, text_of, literal, opener = symbol[kept], text_of[kept], ~slot[kept], ((kind == TITLE) & starts)[kept]
+    literals, openers = np.zeros(size, np.int64), np.zeros(size, np.int64)
     for ahead in range(WINDOW_WORDS):
-        value = (value ^ symbol[ahead : ahead + size]) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
         literals += literal[ahead : ahead + size]
+        openers |= opener[ahead : ahead + size].astype(np.int64) << ahead
     good = (text_of[:size] == text_of[WINDOW_WORDS - 1 :]) & (literals >= MIN_LITERALS)
-    if wanted is not None:
-        good &= wanted[value & np.uint64(len(wanted) - 1)]
     first_word = np.searchsorted(text_of, text_of)
     if source:  # a document may hold the passage mid-sentence, where its capital reads as a name
         good &= ~((np.arange(size) == first_word[:size]) & (kind[kept][:size] == TITLE))
-    at = np.flatnonzero(good)
-    slots = [[words[kept[i]].lower() for i in range(begin, begin + WINDOW_WORDS) if not literal[i]] for begin in at.tolist()]
-    return [text_of[at], at - first_word[at], value[at].view(np.int64), slots]
+    plain = np.flatnonzero(good)
+    opened = plain[openers[plain] > 0]
+    places, values, slots, named = [], [], [], []
+    for names in range(1 << WINDOW_WORDS):  # the bits of the openers taken for names
+        at = opened[(openers[opened] & names == names) & (literals[opened] > names.bit_count())] if names else plain
+        value = np.zeros(len(at), np.uint64)
+        for ahead in range(WINDOW_WORDS):
+            value = (value ^ (np.uint64(TITLE) if names >> ahead & 1 else symbol[at + ahead])) * np.uint64(0x9E3779B97F4A7C15)
+            value ^= value >> np.uint64(29)
+        if wanted is not None:
+            passed = wanted[value & np.uint64(len(wanted) - 1)]
+            at, value = at[passed], value[passed]
+        places.append(at)
+        values.append(value)
+        named.append(np.full(len(at), names > 0))
+        slots += [
+            [words[kept[begin + ahead]].lower() for ahead in range(WINDOW_WORDS) if names >> ahead & 1 or not literal[begin + ahead]]
+            for begin in at.tolist()
+        ]
+    at = np.concatenate(places)
+    return [text_of[at], at - first_word[at], np.concatenate(values).view(np.int64), slots, np.concatenate(named)]
 
 
 def template_windows(df: DataFrame, row_id: str, text: str, wanted: np.ndarray | None = None, source: bool = False) -> DataFrame:
-    """Template windows of every text: ``id``, ``row``, ``position``, ``window``, ``slots``.
+    """Template windows of every text: ``id``, ``row``, ``position``, ``window``, ``slots``, ``named``.
 
     ``wanted`` is a bitmap over the low bits of window hashes; others are left out
-    where they are made. ``source`` marks the benchmark side.
+    where they are made. ``source`` marks the benchmark side. ``named`` tells that a
+    sentence opener is taken for a name; the same position then has other rows too.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,18 +124,18 @@ def template_windows(df: DataFrame, row_id: str, text: str, wanted: np.ndarray |
         for batch in batches:
             begin = 0
             for texts in text_chunks(batch.column(2)):
-                text_of, position, window, slots = _windows(texts, codes, wanted, source)
+                text_of, position, window, slots, named = _windows(texts, codes, wanted, source)
                 rows = pa.array(text_of + begin)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(position, pa.int64()),
-                     pa.array(window, pa.int64()), pa.array(slots, pa.list_(pa.string()))],
-                    ["id", "row", "position", "window", "slots"],
+                     pa.array(window, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(named)],
+                    ["id", "row", "position", "window", "slots", "named"],
                 )
                 begin += len(texts)
 
     kind = df.schema[row_id].dataType.simpleString()
     rows = df.select(F.col(row_id).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, row long, position long, window long, slots array<string>")
+    return rows.mapInArrow(run, f"id {kind}, row long, position long, window long, slots array<string>, named boolean")
 
 
 def find_leaks(
@@ -127,12 +147,15 @@ def find_leaks(
     ``coverage`` is the share of the item's template windows found in the document
     (at least ``min_coverage``); ``reworded`` tells that some slot values differ.
     Windows count when the passage around them maps each slot value of the item to
-    one value, or when their own values are unchanged. Null and empty texts, and
+    one value, or when their own values are unchanged. Those that match only with a
+    sentence opener taken for a name need one value throughout for each of their own
+    slots, and leave the other windows as they are. Null and empty texts, and
     items of fewer than five words, match nothing; a repeated item counts once.
     The hash bitmap sent to the tasks has a fixed size whatever the benchmark's.
     """
     items = template_windows(benchmark, item_id, text, source=True).select(
-        F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots")
+        F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"),
+        F.col("named").alias("item_named"),
     ).distinct().checkpoint()
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("windows"))
     wanted = np.zeros(1 << FILTER_BITS, bool)
@@ -140,24 +163,40 @@ def find_leaks(
     wanted[low_bits.toArrow()["low"].to_numpy()] = True
 
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    match = F.struct(
+        F.col("item_position").alias("position"), (F.col("named") | F.col("item_named")).alias("named"),
+        (F.col("slots") == F.col("item_slots")).alias("unchanged"), pairs.alias("pairs"),
+    )
+
+    def values(matches: Column) -> Column:
+        """The item's slot values, each as often as it has different values in the document."""
+        return F.transform(F.array_distinct(F.flatten(F.transform(matches, lambda m: m["pairs"]))), lambda pair: pair["item"])
+
     passages = (
         template_windows(docs, doc_id, text, wanted).join(items, "window")
         .groupBy("id", "row", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(
-            F.collect_set("item_position").alias("all"),
-            F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("item_position"))).alias("unchanged"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-        )
+        .agg(F.collect_set(match).alias("matches"))
+        .withColumn("sure", values(F.filter("matches", lambda m: ~m["named"])))
+        .withColumn("every", values(F.col("matches")))
+        .withColumn("consistent", F.size("sure") == F.size(F.array_distinct("sure")))
+        .withColumn("clashing", F.when(F.size("every") == F.size(F.array_distinct("every")), F.array().cast("array<string>")).otherwise(
+            F.filter(F.array_distinct("every"), lambda value: F.size(F.filter("every", lambda other: other == value)) > 1)))
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item"])))
+    steady = ~F.arrays_overlap(F.transform("match.pairs", lambda pair: pair["item"]), "clashing")
+    counts = F.col("match.unchanged") | F.when(F.col("match.named"), steady).otherwise(F.col("consistent"))
     return (
-        passages.select(
-            "id", "row", "item_id", F.explode(F.when(consistent, F.col("all")).otherwise(F.col("unchanged"))).alias("position"),
-            (F.size("all") > F.size("unchanged")).alias("reworded"),
+        passages.select("id", "row", "item_id", "consistent", "clashing", F.explode("matches").alias("match"))
+        .select(
+            "id", "row", "item_id", F.when(counts, F.col("match.position")).alias("position"),
+            F.when(F.col("match.unchanged"), F.col("match.position")).alias("same"),
+            (~F.col("match.named") & ~F.col("match.unchanged")).alias("changed"),
         )
         .groupBy("id", "row", "item_id")
-        .agg(F.countDistinct("position").alias("found"), F.max("reworded").alias("reworded"))
+        .agg(F.size(F.collect_set("position")).alias("found"), F.size(F.collect_set("same")).alias("same"), F.max("changed").alias("changed"))
         .join(sizes, "item_id")
-        .select(F.col("id").alias("doc_id"), "item_id", (F.col("found") / F.col("windows")).alias("coverage"), "reworded")
+        .select(
+            F.col("id").alias("doc_id"), "item_id", (F.col("found") / F.col("windows")).alias("coverage"),
+            (F.col("changed") | (F.col("found") > F.col("same"))).alias("reworded"),
+        )
         .where(F.col("coverage") >= min_coverage)
     )

@@ -85,6 +85,18 @@ def test_reworded_question_is_found_only_with_consistent_values(spark, make_docs
     assert [(r.doc_id, r.item_id, r.reworded) for r in decontaminate.find_leaks(make_docs(texts), items).collect()] == [(0, 9, True)]
 
 
+def test_reworded_question_with_names_that_open_sentences(spark, make_docs):
+    question = "Tom has 3 apples. Anna has 5 apples. Tom gives Anna 2 apples. How many apples does Anna have now?"
+    texts = [
+        "Bob has 3 apples. Mia has 5 apples. Bob gives Mia 2 apples. How many apples does Mia have now?",
+        "Bob has 3 apples. Mia has 5 apples. Carl gives Eve 2 apples. How many apples does Zoe have now?",
+        question,
+    ]
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    found = decontaminate.find_leaks(make_docs(texts), items).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.coverage, r.reworded) for r in found] == [(0, 1.0, True), (2, 1.0, False)]
+
+
 def test_personal_data_patterns():
     """Against the patterns as written, on made-up character soup."""
 
