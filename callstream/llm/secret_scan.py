@@ -3,7 +3,7 @@
 Fixed patterns scan the text itself. A worklist then unwraps what is encoded in
 it: percent, Unicode and character-entity escapes, base64, and compressed data
 inside base64. Each decoded layer is scanned and unwrapped in turn until nothing
-new appears; a layer seen before in the same text is not entered again. Finds
+new appears; a layer seen before at the same place is not entered again. Finds
 are mapped back to the stretch of the original text that they came from.
 """
 
@@ -114,14 +114,14 @@ def find_in_text(text: str) -> list[Span]:
     """All finds in one text, ordered by start and kind; ``base`` marks those in the text itself."""
     found = scan(text)
     known = {span[:3] for span in found}
-    seen = {text}
+    seen = set()
     work: list[Layer] = [(text, range(len(text)), range(1, len(text) + 1))]
     while work:
         for layer in _unwrap(work.pop()):
             inner, starts, ends = layer
-            if inner in seen:
+            if not inner or (place := (inner, int(starts[0]), int(ends[-1]))) in seen:
                 continue
-            seen.add(inner)
+            seen.add(place)
             work.append(layer)
             for kind, start, end, _ in scan(inner):
                 span = Span(kind, int(starts[start]), int(ends[end - 1]), False)

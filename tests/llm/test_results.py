@@ -131,6 +131,13 @@ def test_secrets_under_layers():
     assert secret_scan.find_in_text("%25" * 50 + " nothing") == []
 
 
+def test_secret_encoded_twice_in_one_text():
+    """A made-up credential; both places are found."""
+    run = base64.b64encode(b'token = "abcdef123456"').decode()
+    found = secret_scan.find_in_text(f"{run} and {run}")
+    assert [span[:3] for span in found] == [("assign", 0, len(run)), ("assign", len(run) + 5, 2 * len(run) + 5)]
+
+
 def test_token_ids_match_the_library():
     paths = [tokens.tokenizer_path(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")]
     words, plain = tokens.unit_ids(paths[0]), [Tokenizer.from_file(path) for path in paths]
