@@ -1,8 +1,8 @@
 """Find credentials in texts, also inside encoded and compressed passages.
 
 Fixed patterns scan the text itself. A worklist then unwraps what is encoded in
-it: percent, Unicode and character-entity escapes, base64, and compressed data
-inside base64. Each decoded layer is scanned and unwrapped in turn until nothing
+it: percent, Unicode and character-entity escapes, base64, also wrapped over
+lines, and compressed data inside base64. Each decoded layer is scanned and unwrapped in turn until nothing
 new appears; a layer seen before at the same place is not entered again. Finds
 are mapped back to the stretch of the original text that they came from.
 """
@@ -16,7 +16,8 @@ import html
 import lzma
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column
@@ -33,6 +34,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")  # the whole run, as the pattern is greedy
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:x[0-9A-Fa-f]{1,6}|[0-9]{1,7});")
 ESCAPE_MARK = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|&#")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 
 
 def scan(text: str) -> list[Span]:
@@ -70,6 +73,26 @@ def _decode_base64(run: str) -> str | None:
     return text if text and all(char.isprintable() or char in "\t\r\n" for char in text) else None
 
 
+def _wrapped_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The places of lines that may be one wrapped base64 run, the longest first, block by block.
+
+    Wrapped lines are equally long, but for a shorter last one and, after other text, the
+    first one. A word of the text around them may also look like a first or last line.
+    """
+    for m in WRAPPED.finditer(text):
+        if m.end() - m.start() <= 16:
+            continue
+        lines = [line.span() for line in LINE.finditer(text, m.start(), m.end())]
+        end = 0
+        for size, group in groupby(lines, key=lambda line: len(text[line[0] : line[1]].rstrip("="))):
+            begin, end = end, end + len(list(group))
+            longer = end < len(lines) and len(text[slice(*lines[end])].rstrip("=")) < size
+            yield [
+                lines[first:last] for last in ([end + 1, end] if longer else [end]) for first in ([begin - 1, begin] if begin else [begin])
+                if last - first > 1
+            ]
+
+
 def _unescape(escape: str) -> str:
     if escape[0] == "%":
         return bytes.fromhex(escape.replace("%", "")).decode("utf-8", "replace")
@@ -107,6 +130,16 @@ def _unwrap(layer: Layer) -> list[Layer]:
         if plain := _decode_base64(m[0]):
             size = len(plain)  # every character of a packed layer maps to its whole run
             inner.append((plain, np.broadcast_to(starts[m.start()], size), np.broadcast_to(ends[m.end() - 1], size)))
+    done = 0
+    for choices in _wrapped_blocks(text):
+        for lines in choices:
+            if lines[-1][1] <= done:  # the end of a block that is decoded already
+                break
+            if plain := _decode_base64("".join(text[start:end] for start, end in lines)):
+                size = len(plain)
+                inner.append((plain, np.broadcast_to(starts[lines[0][0]], size), np.broadcast_to(ends[lines[-1][1] - 1], size)))
+                done = lines[-1][1]
+                break
     return inner
 
 

@@ -138,6 +138,18 @@ def test_secret_encoded_twice_in_one_text():
     assert [span[:3] for span in found] == [("assign", 0, len(run)), ("assign", len(run) + 5, 2 * len(run) + 5)]
 
 
+@pytest.mark.parametrize("pack", [bytes, zlib.compress])
+@pytest.mark.parametrize("width", [64, 76])
+def test_secret_in_wrapped_base64(pack, width):
+    """A made-up credential that crosses a line break, with words and a dashed line around the block."""
+    noise = "".join(random.Random(5).choices("ghijklmnop ", k=41 if width == 64 else 50))
+    run = base64.b64encode(pack(f'{noise} token = "abcdef123456"'.encode())).decode()
+    for indent in ("\n", "\r\n    "):
+        block = indent.join(run[at : at + width] for at in range(0, len(run), width))
+        text = f"the key{indent}{block}{indent}-----END"
+        assert ("assign", text.index(block), text.index(block) + len(block)) in {span[:3] for span in secret_scan.find_in_text(text)}
+
+
 def test_token_ids_match_the_library():
     paths = [tokens.tokenizer_path(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")]
     words, plain = tokens.unit_ids(paths[0]), [Tokenizer.from_file(path) for path in paths]
