@@ -10,8 +10,8 @@ are mapped back to the stretch of the original text that they came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
+import codecs
 import html
 import lzma
 import re
@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column
 
 from callstream.llm.batches import text_column
@@ -45,32 +46,41 @@ def scan(text: str) -> list[Span]:
     return found + [Span("hex", m.start(), m.end()) for m in HEX.finditer(text)]
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Decompressed data, the data itself when it is not compressed, None when damaged or too large."""
+def _inflate(data: bytes) -> Iterator[bytes]:
+    """Decompressed data in parts of at most half a layer, up to any damage; the data itself when it is not compressed."""
     for magic, opener in (
         (b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
         (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\x00", lzma.LZMADecompressor),
     ):
         if data.startswith(magic):
+            unpacker, rest, unpacked = opener(), data, False
             try:
-                unpacker = opener()
-                out = unpacker.decompress(data, MAX_LAYER_BYTES)
-                return out if unpacker.eof else None
+                while not unpacker.eof and (part := unpacker.decompress(rest, MAX_LAYER_BYTES // 2)):
+                    unpacked = True
+                    yield part
+                    rest = getattr(unpacker, "unconsumed_tail", b"")
             except (zlib.error, OSError, EOFError, lzma.LZMAError):
-                return data if magic == b"\x78" else None  # text may start with x
-    return data
+                pass
+            if unpacked or magic != b"\x78":  # text may start with x
+                return
+    yield data
 
 
-def _decode_base64(run: str) -> str | None:
+def _decode_base64(run: str) -> Iterator[str]:
+    """The text in a base64 run, if it holds text. More than a layer comes in pieces, each of which repeats half of the one before."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
-        return None
+        return
+    parts = map(codecs.getincrementaldecoder("utf-8")().decode, _inflate(base64.b64decode(body + "=" * (-len(body) % 4))))
     try:
-        data = _inflate(base64.b64decode(body + "=" * (-len(body) % 4)))
-        text = data.decode("utf-8") if data else None
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if text and all(char.isprintable() or char in "\t\r\n" for char in text) else None
+        before, part = next(parts, ""), next(parts, "")
+        while before:
+            yield before + part
+            before, part = part, part and next(parts, "")
+            if not part:
+                return
+    except UnicodeDecodeError:
+        return
 
 
 def _wrapped_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -105,42 +115,54 @@ def _unescape(escape: str) -> str:
 Layer = tuple[str, Sequence[int], Sequence[int]]  # text, and the source start and end of each of its characters
 
 
-def _unwrap(layer: Layer) -> list[Layer]:
+def _packed(text: str, start: int, end: int) -> Layer:
+    """A layer in which every character maps to the whole run it was packed in."""
+    return text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text))
+
+
+def _unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers encoded in ``layer``: its text with escapes resolved, and each base64 run decoded."""
     text, starts, ends = layer
-    inner: list[Layer] = []
     if ESCAPE_MARK.search(text):
-        parts, first, last, at = [], [], [], 0
-        for m in ESCAPES.finditer(text):
-            parts.append(text[at : m.start()])
-            first.extend(starts[at : m.start()])
-            last.extend(ends[at : m.start()])
-            plain = _unescape(m[0])
-            parts.append(plain)
-            if m[0][0] == "%" and 3 * len(plain) == len(m[0]):  # one character per escape
-                first.extend(starts[m.start() : m.end() : 3])
-                last.extend(ends[m.start() + 2 : m.end() : 3])
-            else:
-                first += [starts[m.start()]] * len(plain)
-                last += [ends[m.end() - 1]] * len(plain)
-            at = m.end()
-        if at:
-            inner.append(("".join([*parts, text[at:]]), [*first, *starts[at:]], [*last, *ends[at:]]))
+        if isinstance(starts, np.ndarray):
+            plain = ESCAPES.sub(lambda m: _unescape(m[0]), text)
+            if plain != text:
+                yield _packed(plain, starts[0], ends[0])
+        else:
+            yield from _resolve_escapes(layer)
     for m in BASE64.finditer(text):
-        if plain := _decode_base64(m[0]):
-            size = len(plain)  # every character of a packed layer maps to its whole run
-            inner.append((plain, np.broadcast_to(starts[m.start()], size), np.broadcast_to(ends[m.end() - 1], size)))
+        for plain in _decode_base64(m[0]):
+            yield _packed(plain, starts[m.start()], ends[m.end() - 1])
     done = 0
     for choices in _wrapped_blocks(text):
         for lines in choices:
             if lines[-1][1] <= done:  # the end of a block that is decoded already
                 break
-            if plain := _decode_base64("".join(text[start:end] for start, end in lines)):
-                size = len(plain)
-                inner.append((plain, np.broadcast_to(starts[lines[0][0]], size), np.broadcast_to(ends[lines[-1][1] - 1], size)))
+            for plain in _decode_base64("".join(text[start:end] for start, end in lines)):
+                yield _packed(plain, starts[lines[0][0]], ends[lines[-1][1] - 1])
                 done = lines[-1][1]
+            if done == lines[-1][1]:
                 break
-    return inner
+
+
+def _resolve_escapes(layer: Layer) -> Iterator[Layer]:
+    text, starts, ends = layer
+    parts, first, last, at = [], [], [], 0
+    for m in ESCAPES.finditer(text):
+        parts.append(text[at : m.start()])
+        first.extend(starts[at : m.start()])
+        last.extend(ends[at : m.start()])
+        plain = _unescape(m[0])
+        parts.append(plain)
+        if m[0][0] == "%" and 3 * len(plain) == len(m[0]):  # one character per escape
+            first.extend(starts[m.start() : m.end() : 3])
+            last.extend(ends[m.start() + 2 : m.end() : 3])
+        else:
+            first += [starts[m.start()]] * len(plain)
+            last += [ends[m.end() - 1]] * len(plain)
+        at = m.end()
+    if at:
+        yield "".join([*parts, text[at:]]), [*first, *starts[at:]], [*last, *ends[at:]]
 
 
 def find_in_text(text: str) -> list[Span]:
@@ -148,19 +170,22 @@ def find_in_text(text: str) -> list[Span]:
     found = scan(text)
     known = {span[:3] for span in found}
     seen = set()
-    work: list[Layer] = [(text, range(len(text)), range(1, len(text) + 1))]
-    while work:
-        for layer in _unwrap(work.pop()):
-            inner, starts, ends = layer
-            if not inner or (place := (inner, int(starts[0]), int(ends[-1]))) in seen:
-                continue
-            seen.add(place)
-            work.append(layer)
-            for kind, start, end, _ in scan(inner):
-                span = Span(kind, int(starts[start]), int(ends[end - 1]), False)
-                if span[:3] not in known:
-                    known.add(span[:3])
-                    found.append(span)
+    work = [_unwrap((text, range(len(text)), range(1, len(text) + 1)))]
+    while work:  # innermost first, so that only one layer of each depth is held
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        inner, starts, ends = layer
+        if not inner or (place := (xxhash.xxh3_128_digest(inner), int(starts[0]), int(ends[-1]))) in seen:
+            continue
+        seen.add(place)
+        work.append(_unwrap(layer))
+        for kind, start, end, _ in scan(inner):
+            span = Span(kind, int(starts[start]), int(ends[end - 1]), False)
+            if span[:3] not in known:
+                known.add(span[:3])
+                found.append(span)
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 

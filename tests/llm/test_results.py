@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import base64
+import bz2
+import gzip
+import lzma
 import os
 import random
 import re
@@ -150,6 +153,22 @@ def test_secret_in_wrapped_base64(pack, width):
         assert ("assign", text.index(block), text.index(block) + len(block)) in {span[:3] for span in secret_scan.find_in_text(text)}
 
 
+@pytest.mark.parametrize("char", ["\xa0", "\ufeff", "\u200b", "\f"])
+def test_secret_beside_unprintable_characters(char):
+    """A made-up credential in encoded web text."""
+    run = base64.b64encode(f'{char}token = "abcdef123456"'.encode()).decode()
+    assert [span[:3] for span in secret_scan.find_in_text(run)] == [("assign", 0, len(run))]
+
+
+@pytest.mark.parametrize("pack", [zlib.compress, gzip.compress, bz2.compress, lzma.compress])
+def test_secrets_in_oversized_compressed_layers(monkeypatch, pack):
+    """A made-up credential at every place relative to the ends of the pieces, among letters of two bytes."""
+    monkeypatch.setattr(secret_scan, "MAX_LAYER_BYTES", 128)
+    for ahead in range(0, 400, 7):
+        run = base64.b64encode(pack(("é" * ahead + ' token = "abcdef123456" ' + "é" * 300).encode())).decode()
+        assert [span[:3] for span in secret_scan.find_in_text(run)] == [("assign", 0, len(run))]
+
+
 def test_token_ids_match_the_library():
     paths = [tokens.tokenizer_path(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")]
     words, plain = tokens.unit_ids(paths[0]), [Tokenizer.from_file(path) for path in paths]
