@@ -169,14 +169,14 @@ def find_in_texts(texts: list[str], model: crf.ChainModel) -> list[list[Span]]:
     found = [scan(text) for text in texts]
     taken = [_merged(spans) for spans in found]
     for (at, run), path in zip(runs, paths):
-        for label, words in groupby(range(len(run)), key=lambda word: path[word]):
+        cores = [(start + a, start + b) for start, end in run for a, b in [_core(texts[at][start:end])]]
+        free = [0 if label and _overlaps(taken[at], *core) else label for label, core in zip(path, cores)]
+        for label, words in groupby(range(len(run)), key=free.__getitem__):
             if not label:
                 continue
             members = list(words)
-            (first, first_end), (last, last_end) = run[members[0]], run[members[-1]]
-            start = first + _core(texts[at][first:first_end])[0]
-            end = last + _core(texts[at][last:last_end])[1]
-            if start < end and not _overlaps(taken[at], start, end):
+            start, end = cores[members[0]][0], cores[members[-1]][1]
+            if start < end:
                 found[at].append(Span(model.labels[label], start, end, False))
     return [sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end)) for spans in found]
 

@@ -124,6 +124,13 @@ def test_personal_data_model_adds_forms_it_was_not_shown():
     assert [personal_data.mask(text, spans) for text, spans in zip(texts, found)] == ["please call <PHONE> tomorrow", "mail <EMAIL> now", *texts[2:]]
 
 
+def test_personal_data_beside_a_pattern_find():
+    """Made-up contact lists: the patterns find one address, the model the other."""
+    texts = ["write to anna@example.com, root@localhost please", "write to root@localhost, anna@example.com please"]
+    found = personal_data.find_in_texts(texts, personal_data.train())
+    assert [personal_data.mask(text, spans) for text, spans in zip(texts, found)] == ["write to <EMAIL>, <EMAIL> please"] * 2
+
+
 def test_secrets_under_layers():
     """A made-up credential, encoded over and over, is traced to the outermost run."""
     secret = 'token = "abcdef123456"'
