@@ -29,21 +29,30 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.where(F.col("found") != language.UNDETERMINED).withColumn("lang", F.col("found")).select(*COLUMNS)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, as ids may be missing or repeated.
 
-    Rows repeated under one id count as one document. Rows without an id are left
-    out: nothing tells them apart.
+    They are written to the shared folder, so that every later read sees the same keys.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    folder = run_folder(spark, "corpus-rows")
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = with_row_keys(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), shingle_words=4, max_distance=4, doc_id="place")
+    firsts = groups.where("doc_id = component_id").select("doc_id.row_key")
+    return rows.join(firsts, "row_key", "left_semi").select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, also with other numbers, names or units."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.select(*COLUMNS).join(leaks.select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_keys(spark, docs)
+    leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), doc_id="row_key")
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

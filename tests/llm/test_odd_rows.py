@@ -73,3 +73,15 @@ def test_pipeline_stages_on_odd_rows(spark, odd_docs, scratch):
     assert corpus_pipeline.run(spark, scratch).select("doc_id").distinct().count() == 2
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_docs.limit(0), scratch).count() == 0
+
+
+def test_pipeline_keeps_clean_documents_without_an_id_of_their_own(spark, make_docs, scratch):
+    leak = _benchmark(spark).first()["text"]
+    texts = ["a plain text about old ships", "quite another story of two towns", "A plain text about old ships", leak]
+    write_tables(spark, scratch, benchmark=_benchmark(spark))
+    for doc_id in (None, 7):
+        docs = make_docs(texts).withColumn("doc_id", F.lit(doc_id).cast("long"))
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+        assert sorted(r.text.lower() for r in kept.collect()) == sorted([*texts[:2], leak.lower()])
+        kept = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
+        assert sorted(r.text.lower() for r in kept.collect()) == sorted(texts[:2])
