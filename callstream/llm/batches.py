@@ -30,7 +30,9 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_CHARS) -> Iterator[list[str]
         yield chunk
 
 
-def text_column(make: Callable[[], Callable[[list[str]], list[pa.Array]]], schema: str, text: str | Column) -> Column:
+def text_column(
+    make: Callable[[], Callable[[list[str]], list[pa.Array]]], schema: str, text: str | Column, limit: int = CHUNK_CHARS
+) -> Column:
     """A struct column computed from a text column, chunk by chunk.
 
     ``make`` runs once per task and returns the function from a list of texts to
@@ -42,7 +44,7 @@ def text_column(make: Callable[[], Callable[[list[str]], list[pa.Array]]], schem
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = make()
         for texts in batches:
-            parts = [pa.StructArray.from_arrays(work(chunk), names) for chunk in text_chunks(texts)]
+            parts = [pa.StructArray.from_arrays(work(chunk), names) for chunk in text_chunks(texts, limit)]
             yield pa.concat_arrays(parts) if parts else pa.StructArray.from_arrays(work([]), names)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstream.llm import decontaminate, language, packing, personal_data, secret_scan, simhash, suffix_tree, token_counts, top_inner_products
+from callstream.llm import (
+    decontaminate, fill_middle, language, packing, periodic_runs, personal_data, secret_scan, simhash, suffix_tree, token_counts,
+    top_inner_products, toxicity,
+)
 from callstream.llm.spans import base_spans, count_kind, spans_text
 from callstream.llm.tokens import tokenizer_path
 from callstream.sources.tables import read_table
@@ -102,6 +105,43 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id", 5))
+    model = toxicity.train(toxicity.labelled_sample(docs, labels), toxicity.learn_letters(docs))
+    score = toxicity.score_toxicity("text", model)["score"]
+    return docs.select("doc_id", held_out("doc_id", 5).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text: where it was cut, and digests of output and restored text."""
+    docs = documents(spark, tables_dir).select("doc_id", fill_middle.fill_in_middle("text", "doc_id").alias("made"))
+    made = docs.select("doc_id", "made.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeating words, the one repeated most often, and digests of all runs and the collapsed text."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+
+    def longer(best: Column, run: Column) -> Column:  # runs come by start and period, so the first of equals stays
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", F.aggregate("runs", none, longer)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(F.col("top.length") * 1000 / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 # What nearest_embeddings returns, stated plainly: every query against every vector.
 NEAREST_EMBEDDINGS_SQL = """
 WITH whole AS (

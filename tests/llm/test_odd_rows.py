@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from callstream.llm import decontaminate, language, packing, personal_data, secret_scan, simhash, suffix_tree, token_counts
+from callstream.llm import (
+    decontaminate, fill_middle, language, packing, periodic_runs, personal_data, queries, secret_scan, simhash, suffix_tree, token_counts,
+    toxicity,
+)
 from callstream.llm.tokens import tokenizer_path
 from callstream.llm.top_inner_products import top_inner_products
 from tests.helpers import write_tables
@@ -23,7 +26,17 @@ def _pack(docs):
     return packing.pack(pieces, 64, packing.plan_matching).where("piece = 0")
 
 
+def _toxicity(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.train(toxicity.labelled_sample(docs, labels), toxicity.learn_letters(docs))
+    return docs.select(toxicity.score_toxicity("text", model))
+
+
 ONE_ROW_EACH = {
+    "toxicity": _toxicity,
+    "fill in the middle": lambda docs: docs.select(fill_middle.fill_in_middle("text", "doc_id")),
+    "periodic runs": lambda docs: docs.select(periodic_runs.periodic_runs("text")),
+    "repeated stretches": queries.repeated_stretches,
     "language": lambda docs: docs.select(language.detect_language("text", language.train(docs))),
     "near duplicates": simhash.near_duplicates,
     "personal data": lambda docs: docs.select(personal_data.find_personal_data("text", personal_data.train())),
