@@ -118,8 +118,9 @@ def track_calls(
         rows = follow_events(spark, timely, reached, wait_ms, talk_ms) if reached is not None else timely.withColumn("output", F.lit(WAITING))
         outputs.write(batch_id, rows.union(events.where(late).select(*columns, F.lit(LATE))), reached)
 
-    last = drain_batches(stream_table(spark, tables_dir, "lifecycle_feed", max_files_per_trigger), ck, follow)
-    if out_dir is None and checkpoint is None and last >= 0:
+    drain_batches(stream_table(spark, tables_dir, "lifecycle_feed", max_files_per_trigger), ck, follow)
+    if out_dir is None and checkpoint is None:
+        last = outputs.last_batch()
         waiting, settled = outputs.before(last + 1)
         outputs.write(last + 1, follow_events(spark, waiting, None, wait_ms, talk_ms), settled)
     return outputs.results(CALLS).select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,16 +49,18 @@ class BatchOutputs:
         """The rows that all batches have written to ``output``."""
         return self._read("").where(F.col("output") == output).select(*self.schema.names[:-1])
 
-    def waiting(self, batch_id: int) -> DataFrame:
-        """What is still waiting after ``batch_id``."""
-        return self.before(batch_id + 1)[0]
+    def last_batch(self) -> int:
+        """Id of the last batch written, also by earlier runs; -1 before the first."""
+        try:
+            batches = self._spark.read.schema("mark long, batch int").json(f"{self.folder}/marks")
+        except AnalysisException:  # no folder yet
+            return -1
+        return batches.agg(F.max("batch")).first()[0]
 
     def _read(self, batch: str) -> DataFrame:
         return read_written(self._spark, f"{self.folder}/rows/{batch}", schema=self.schema)
 
 
-def drain_batches(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> int:
-    """Run ``step`` on each micro-batch of what is available; returns the id of the last batch (-1 if there was none yet)."""
-    query = drain(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
-    last = query.lastProgress
-    return last["batchId"] if last else -1
+def drain_batches(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
+    """Run ``step`` on each micro-batch of what is available."""
+    drain(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
