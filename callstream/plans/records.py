@@ -20,6 +20,7 @@ from callstream.functions.json import decode_json, is_integer, normalize_json, s
 from callstream.functions.text import clean_phones, format_epoch_ms
 from callstream.operators import calls as ops
 from callstream.operators.sequence import number_records
+from callstream.operators.timeline import best_at_instants
 from callstream.operators.windows import aggregate_columns as aggregate_by
 from callstream.session import run_folder, use_utc
 from callstream.sinks.files import read_written, sink_text, write_table
@@ -199,6 +200,19 @@ def next_call_to_end(spark: SparkSession, tables_dir: str, at_ms: int = 17736624
     return ops.next_call_to_end(typed_call_rows(spark, tables_dir), at_ms)
 
 
+def next_call_to_end_timeline(spark: SparkSession, tables_dir: str, step_ms: int = 1000) -> DataFrame:
+    """For every second in which the feed received a line, the call in progress at its start that ends first.
+
+    Seconds (``step_ms``) without a call in progress have no row.
+    """
+    use_utc(spark)
+    arrived = F.unix_millis("arrived_at")
+    instants = _feed(spark, tables_dir).select((arrived - F.pmod(arrived, F.lit(step_ms))).alias("at_ms")).distinct()
+    calls = typed_call_rows(spark, tables_dir).select("record_id", "phone", "company_id", "handling_ms", "ended_ms")
+    first = best_at_instants(calls, instants, "handling_ms", "ended_ms", order=["ended_ms", "record_id"], step_ms=step_ms)
+    return first.select(F.timestamp_millis("at_ms").alias("instant"), *calls.columns)
+
+
 def phone_list_cleanup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strip spaces, parentheses and dashes from each phone_book line; write one per line."""
     use_utc(spark)
@@ -322,6 +336,13 @@ SELECT record_id, phone, company_id, handling_ms, ended_ms FROM typed
 WHERE handling_ms <= 1773662400000 AND 1773662400000 < ended_ms
 ORDER BY ended_ms, record_id LIMIT 1"""
 
+# For each second with an arrival, the call in progress that ends first.
+NEXT_CALL_TO_END_TIMELINE_SQL = f"""WITH {TYPED_CALLS_CTE},
+instants AS (SELECT DISTINCT CAST(floor(epoch_ms(arrived_at) / 1000) AS BIGINT) * 1000 AS t FROM call_feed)
+SELECT make_timestamp(t * 1000) AS instant, record_id, phone, company_id, handling_ms, ended_ms
+FROM instants JOIN typed ON handling_ms <= t AND t < ended_ms
+QUALIFY row_number() OVER (PARTITION BY t ORDER BY ended_ms, record_id) = 1"""
+
 
 def _duck_time_text(ms: str) -> str:
     return (
