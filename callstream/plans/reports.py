@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callstream.functions.text import epoch_timestamp
 from callstream.operators import calls as ops
+from callstream.operators.agents import assign_free
 from callstream.operators.windows import MS_PER_MINUTE, kpi_measures
 from callstream.plans.lifecycle import DECODE_AGENT_STATUS_SQL, PHONE_PATTERN, checked_agent_status, lifecycle_reason
 from callstream.plans.records import TYPED_CALLS_CTE
@@ -232,6 +233,21 @@ def lost_lifecycle_events(spark: SparkSession, tables_dir: str, out_dir: str | N
     return events
 
 
+def assign_free_agents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every real call an agent who is free, with as few agents as possible.
+
+    The agents' Busy and Available events are also written to ``out_dir`` (a new folder
+    by default) as JSON lines with the keys ID, Status, TimeStamp and PhoneNbr.
+    """
+    staged = run_folder(spark, "free_agents")
+    write_table(real_calls(spark, tables_dir).select("record_id", "phone", "handling_ms", "ended_ms"), f"{staged}/calls")
+    write_table(assign_free(read_written(spark, f"{staged}/calls"), "record_id", "handling_ms", "ended_ms"), f"{staged}/assigned")
+    assigned = read_written(spark, f"{staged}/assigned")
+    events = ops.calls_to_agent_status(assigned.withColumn("agent_id", F.col("agent_no").cast("string")))
+    sink_text(events, ops.agent_status_json(), out_dir or run_folder(spark, "free_agents_jsonl"))
+    return assigned.select("record_id", "agent_no")
+
+
 # Expected results as DuckDB SQL over the raw tables (as views).
 
 _LEDGER_CTE = f"""{TYPED_CALLS_CTE},
