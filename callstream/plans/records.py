@@ -12,17 +12,27 @@ purpose.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from callstream.functions.json import decode_json, is_integer, normalize_json, schema_from_sample
+from pyspark.sql import types as T
+
+from callstream.functions.json import (
+    STRICT_JSON_OPTIONS,
+    decode_json,
+    is_integer,
+    normalize_json,
+    parse_once,
+    schema_from_sample,
+    with_parsed_ok,
+)
 from callstream.functions.text import clean_phones, format_epoch_ms
 from callstream.operators import calls as ops
 from callstream.operators.sequence import number_records
 from callstream.operators.timeline import best_at_instants
 from callstream.operators.windows import aggregate_columns as aggregate_by
-from callstream.session import run_folder, use_utc
+from callstream.session import run_folder, session_setting, use_utc
 from callstream.sinks.files import read_written, sink_text, write_table
 from callstream.sources.tables import read_table, spread_input
 
@@ -195,6 +205,56 @@ def calls_to_agent_status(spark: SparkSession, tables_dir: str, out_dir: str | N
     return status
 
 
+def _last_of_each_key(entries: Column) -> Column:
+    """The entries without those whose key comes again; only objects that repeat a key are searched."""
+    keys = F.transform(entries, lambda e: e["key"])
+    later = F.filter(entries, lambda e, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), later).otherwise(entries)
+
+
+def _json_type(text: Column, variant_type: Column) -> Column:
+    """JSON type of a value from its text and the type of its variant."""
+    return (
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type == "VOID", "null")
+        .when(variant_type.startswith("OBJECT"), "object")
+        .when(variant_type.startswith("ARRAY"), "array")
+        .when(text.rlike(r"^-?[0-9]+\z"), "integer")
+        .otherwise("number")
+    )
+
+
+def feed_key_drift(spark: SparkSession, tables_dir: str, sample: str = ops.SHIPPED_SAMPLE) -> DataFrame:
+    """The feed's top-level keys and the types of their values: how many lines have them, and since when.
+
+    ``in_sample`` tells whether the sample record, which fixes the decoded fields, has the
+    key. ``meant`` is the sample's key that another one differs from only in the case of
+    its letters. Lines that are not one JSON object are left out.
+    """
+    text_map, variant_map = (T.MapType(T.StringType(), kind) for kind in (T.StringType(), T.VariantType()))
+    lines = with_parsed_ok(parse_once(_feed(spark, tables_dir, spread=True), text_map, keep=["arrived_at"])).where("_ok")
+    variants = F.get(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(variant_map), STRICT_JSON_OPTIONS), 0)
+    types = F.transform(F.map_values(variants), F.schema_of_variant)
+    entries = F.arrays_zip(F.map_keys("_parsed").alias("key"), F.map_values("_parsed").alias("text"), types.alias("variant_type"))
+    found = lines.select("arrived_at", F.inline(_last_of_each_key(entries))).select(
+        "arrived_at", "key", _json_type(F.col("text"), F.col("variant_type")).alias("type")
+    )
+    counted = run_folder(spark, "key_drift")
+    with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):  # also inside nested objects
+        write_table(
+            found.groupBy("key", "type").agg(
+                F.count("*").alias("lines"), F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("last_arrived_at")
+            ),
+            counted,
+        )
+    expected = schema_from_sample(sample).fieldNames()
+    in_sample = F.col("key").isin(expected)
+    folded = F.translate("key", ascii_uppercase, ascii_lowercase)
+    meant = F.coalesce(*[F.when(~in_sample & (folded == name.translate(str.maketrans(ascii_uppercase, ascii_lowercase))), name) for name in expected], F.lit(None))
+    return read_written(spark, counted).select("key", "type", in_sample.alias("in_sample"), meant.alias("meant"), "lines", "first_arrived_at", "last_arrived_at")
+
+
 def next_call_to_end(spark: SparkSession, tables_dir: str, at_ms: int = 1773662400000) -> DataFrame:
     """The call in progress at ``at_ms`` (default 2026-03-16 12:00 UTC) that ends first."""
     return ops.next_call_to_end(typed_call_rows(spark, tables_dir), at_ms)
@@ -304,6 +364,20 @@ typed AS (
 # Typed rows of the lines that are one JSON object.
 DECODE_CALLS_TYPED_SQL = f"WITH {TYPED_CALLS_CTE} SELECT * FROM typed"
 
+# Keys of the feed and their value types, beside the sample record's keys.
+FEED_KEY_DRIFT_SQL = f"""WITH {TYPED_CALLS_CTE},
+entries AS (
+    SELECT f.record_id, f.arrived_at, e.key, arg_max(e.type, e.id) AS t
+    FROM (SELECT * FROM framed WHERE json_ok) AS f, json_each(f.value) AS e GROUP BY ALL
+),
+sample AS (SELECT unnest(['CompanyID', 'Ended', 'Enter', 'Handling', 'Operators', 'PhoneNbr']) AS name)
+SELECT key, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('UBIGINT', 'BIGINT') THEN 'integer' WHEN t = 'DOUBLE' THEN 'number'
+                 ELSE lower(t) END AS type,
+       key IN (SELECT name FROM sample) AS in_sample,
+       (SELECT max(name) FROM sample WHERE lower(name) = lower(key) AND name <> key) AS meant,
+       count(*) AS lines, min(make_timestamp(epoch_us(arrived_at))) AS first_arrived_at, max(make_timestamp(epoch_us(arrived_at))) AS last_arrived_at
+FROM entries GROUP BY key, 2"""
+
 # Wait and call length in minutes for every line.
 CALL_DURATIONS_SQL = f"""WITH {TYPED_CALLS_CTE}
 SELECT record_id, (handling_ms - enter_ms) / 60000 AS waiting_time, (ended_ms - handling_ms) / 60000 AS duration
