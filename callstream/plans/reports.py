@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from callstream.functions.text import epoch_timestamp
 from callstream.operators import calls as ops
 from callstream.operators.agents import assign_free
+from callstream.operators.joins import interval_join
 from callstream.operators.windows import MS_PER_MINUTE, kpi_measures
 from callstream.plans.lifecycle import DECODE_AGENT_STATUS_SQL, PHONE_PATTERN, checked_agent_status, lifecycle_reason
 from callstream.plans.records import TYPED_CALLS_CTE
@@ -233,6 +234,88 @@ def lost_lifecycle_events(spark: SparkSession, tables_dir: str, out_dir: str | N
     return events
 
 
+def service_level(spark: SparkSession, tables_dir: str, target_minutes: float = 4) -> DataFrame:
+    """Per company and day: the share of calls picked up within ``target_minutes``, and the median and 95th-percentile wait.
+
+    Both waits (in minutes) are those of a real call: the smallest that at least so many
+    of the day's calls do not exceed. Calls are counted per length of wait first and added
+    up inside each minute, so that only one row per minute of wait is carried on.
+    """
+    wait = F.col("handling_ms") - F.col("enter_ms")
+    day = F.to_date(F.timestamp_millis("enter_ms"))
+    calls = real_calls(spark, tables_dir).where("company_id IS NOT NULL").select("company_id", day.alias("day"), wait.alias("wait"))
+    waits = calls.groupBy("company_id", "day", "wait").agg(F.count("*").alias("n")).withColumn("minute", _slot("wait", MS_PER_MINUTE))
+    group = ["company_id", "day"]
+    minutes = waits.groupBy(*group, "minute").agg(F.sum("n").alias("n")).select(
+        *group, "minute", F.sum("n").over(Window.partitionBy(*group)).alias("calls"),
+        (F.sum("n").over(Window.partitionBy(*group).orderBy("minute")) - F.col("n")).alias("shorter"),
+    )
+    inside = F.sum("n").over(Window.partitionBy(*group, "minute").orderBy("wait"))
+    ranked = waits.withColumn("up_to", inside).join(minutes, [*group, "minute"])
+
+    def least(percent: int) -> Column:
+        reached = (F.col("shorter") + F.col("up_to")) * 100 >= F.col("calls") * percent
+        return F.min(F.when(reached, F.col("wait"))) / MS_PER_MINUTE
+
+    in_time = F.sum(F.when(F.col("wait") <= int(target_minutes * MS_PER_MINUTE), F.col("n")).otherwise(0))
+    levels = ranked.groupBy(*group).agg(
+        F.sum("n").alias("calls"), in_time.alias("in_time"), least(50).alias("median_wait"), least(95).alias("p95_wait")
+    )
+    return levels.select(*group, "calls", "in_time", (F.col("in_time") / F.col("calls")).alias("share"), "median_wait", "p95_wait")
+
+
+def agent_scorecard(spark: SparkSession, tables_dir: str, bound_ms: int = 2000) -> DataFrame:
+    """Per agent and company: calls taken, and their average wait and length in minutes.
+
+    A call belongs to the agent named by the Busy events of its phone within ``bound_ms``
+    after pickup. Calls without such an event, or whose events name several agents, stand
+    under a null agent.
+    """
+    pickup = F.timestamp_millis("handling_ms").alias("handling_at")
+    calls = real_calls(spark, tables_dir).select("record_id", "phone", "company_id", *INSTANTS, pickup)
+    busy = checked_agent_status(spark, tables_dir).where(F.col("valid") & (F.col("status_clean") == ops.BUSY))
+    busy = busy.select(F.col("id").alias("agent_id"), "phone_nbr", "event_at").distinct()
+    fitting = interval_join(calls, busy, "phone", "phone_nbr", "handling_at", "event_at", lower_ms=0, upper_ms=bound_ms)
+    one_agent = F.when(F.min("agent_id") == F.max("agent_id"), F.min("agent_id")).alias("agent_id")
+    served = fitting.groupBy("record_id", "company_id", *INSTANTS).agg(one_agent)
+    return served.groupBy("agent_id", "company_id").agg(
+        F.count("*").alias("calls"),
+        (F.avg(F.col("handling_ms") - F.col("enter_ms")) / MS_PER_MINUTE).alias("avg_waiting_time"),
+        (F.avg(F.col("ended_ms") - F.col("handling_ms")) / MS_PER_MINUTE).alias("avg_duration"),
+    )
+
+
+def forecast_call_volume(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-23 00:00:00") -> DataFrame:
+    """Expected calls per company and hour for the week from ``cutoff`` (UTC), beside those that came.
+
+    Only calls that arrived before the cutoff are learned from: a weekday's usual number
+    of calls is spread over the day as the company's calls usually are. Calls still under
+    way at the cutoff are unknown, so the last hour or two before it count a little low.
+    """
+    use_utc(spark)
+    begin = F.lit(cutoff).cast("timestamp")
+    hour = F.floor((F.col("enter_ms") - F.unix_millis(begin)) / HOUR_MS)  # counted from the cutoff, negative before it
+    staged = run_folder(spark, "calls_per_hour")
+    calls = real_calls(spark, tables_dir).where("company_id IS NOT NULL").groupBy("company_id", hour.alias("hour"), (F.col("arrived_at") < begin).alias("known"))
+    write_table(calls.agg(F.count("*").alias("n")), staged)
+    hours = read_written(spark, staged)
+
+    past = hours.where("known AND hour < 0").withColumns({"day": F.floor(F.col("hour") / 24), "of_day": F.pmod("hour", F.lit(24))})
+    first = past.agg(F.min("day")).first()[0] or 0
+    seen = F.floor((F.pmod("day", F.lit(7)) - 7 - first) / 7) + 1  # how often a weekday came since the first day
+    weekdays = past.groupBy("company_id", F.pmod("day", F.lit(7)).alias("weekday")).agg((F.sum("n") / F.max(seen)).alias("a_day"))
+    usual = past.groupBy("company_id", "of_day").agg(F.sum("n").alias("n"))
+    usual = usual.select("company_id", "of_day", (F.col("n") / F.sum("n").over(Window.partitionBy("company_id"))).alias("share"))
+    actual = hours.groupBy("company_id", "hour").agg(F.sum("n").alias("actual"))
+    coming = hours.where("known").select("company_id").distinct().select("company_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(7 * 24 - 1).cast("long"))).alias("hour"))
+    coming = coming.withColumns({"weekday": F.floor(F.col("hour") / 24), "of_day": F.col("hour") % 24})
+    joined = coming.join(weekdays, ["company_id", "weekday"], "left").join(usual, ["company_id", "of_day"], "left").join(actual, ["company_id", "hour"], "left")
+    return joined.select(
+        "company_id", F.timestamp_millis(F.unix_millis(begin) + F.col("hour") * HOUR_MS).alias("hour_start"),
+        F.coalesce(F.col("a_day") * F.col("share"), F.lit(0.0)).alias("forecast"), F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
+    )
+
+
 def assign_free_agents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every real call an agent who is free, with as few agents as possible.
 
@@ -334,3 +417,29 @@ checked AS (
 )
 SELECT record_id, phone, event, event_ms FROM checked
 WHERE NOT present AND record_id IN (SELECT record_id FROM checked WHERE present)"""
+
+# Share of calls picked up within 4 minutes, and the waits that half and 95 % of the calls do not exceed.
+SERVICE_LEVEL_SQL = f"""WITH {_LEDGER_CTE},
+waits AS (
+    SELECT company_id, CAST(make_timestamp(enter_ms * 1000) AS DATE) AS day, handling_ms - enter_ms AS wait FROM ledger WHERE company_id IS NOT NULL
+),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY company_id, day) AS n,
+           count(*) OVER (PARTITION BY company_id, day ORDER BY wait RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS up_to
+    FROM waits
+)
+SELECT company_id, day, count(*) AS calls, count(*) FILTER (wait <= 240000) AS in_time, count(*) FILTER (wait <= 240000) / count(*) AS share,
+       min(wait) FILTER (up_to * 100 >= n * 50) / 60000 AS median_wait, min(wait) FILTER (up_to * 100 >= n * 95) / 60000 AS p95_wait
+FROM ranked GROUP BY company_id, day"""
+
+# Calls per agent and company, by the Busy events of the call's phone within two seconds after pickup.
+AGENT_SCORECARD_SQL = f"""WITH {_LEDGER_CTE},
+busy AS (SELECT id, phone_nbr, event_at FROM ({DECODE_AGENT_STATUS_SQL}) WHERE valid AND status_clean = 'Busy'),
+served AS (
+    SELECT l.record_id, any_value(company_id) AS company_id, any_value(handling_ms - enter_ms) AS wait, any_value(ended_ms - handling_ms) AS talk,
+           CASE WHEN count(DISTINCT id) = 1 THEN min(id) END AS agent_id
+    FROM ledger l LEFT JOIN busy b ON b.phone_nbr = l.phone AND epoch_ms(b.event_at) - l.handling_ms BETWEEN 0 AND 2000
+    GROUP BY l.record_id
+)
+SELECT agent_id, company_id, count(*) AS calls, avg(wait) / 60000 AS avg_waiting_time, avg(talk) / 60000 AS avg_duration
+FROM served GROUP BY agent_id, company_id"""

@@ -5,17 +5,19 @@ from __future__ import annotations
 import datetime
 import json
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from callstream.plans import reports
+from tests.helpers import call_line, feed, ms, write_tables
 from tests.test_expected_sql import duck, normalized
 
 START = 1_773_619_200_000  # 2026-03-16 00:00 UTC
 STEP = 30 * 60 * 1000
-NAMES = ("call_ledger", "company_kpis_by_topic", "repeat_callers", "peak_load", "agent_busy_time", "lost_lifecycle_events")
+NAMES = ("call_ledger", "company_kpis_by_topic", "repeat_callers", "peak_load", "agent_busy_time", "lost_lifecycle_events", "service_level", "agent_scorecard")
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +67,29 @@ def test_lost_events_sent_again_are_no_longer_lost(spark, dense, scratch):
     lost = reports.lost_lifecycle_events(spark, dense, f"{scratch}/again")
     again = spark.read.json(f"{scratch}/again")
     assert set(again.columns) == {"PhoneNbr", "Event", "TimeStampLong"} and again.count() == lost.count()
+
+
+def test_forecast_is_nearer_than_last_week_and_ignores_what_came_later(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.1"
+    found = reports.forecast_call_volume(spark, tables).collect()
+    cutoff = datetime.datetime(2026, 3, 23)
+    hours = [cutoff + datetime.timedelta(hours=h) for h in range(168)]
+    companies = {r.company_id for r in found}
+    assert sorted((r.company_id, r.hour_start) for r in found) == [(c, h) for c in sorted(companies) for h in hours]
+    came = Counter((r.company_id, r.h) for r in reports.call_ledger(spark, tables).selectExpr("company_id", "date_trunc('hour', timestamp_millis(enter_ms)) AS h").collect())
+    assert all(r.actual == came[r.company_id, r.hour_start] and 0 <= r.forecast < float("inf") for r in found)
+    last_week = sum((came[r.company_id, r.hour_start - datetime.timedelta(days=7)] - r.actual) ** 2 for r in found)
+    assert sum((r.forecast - r.actual) ** 2 for r in found) < 0.6 * last_week
+
+    known = spark.read.parquet(f"{tables}/call_feed.parquet").where("arrived_at < TIMESTAMP '2026-03-23 00:00:00'")
+    again = reports.forecast_call_volume(spark, write_tables(spark, scratch, call_feed=known)).collect()
+    assert {(r.company_id, r.hour_start): r.forecast for r in again} == {(r.company_id, r.hour_start): r.forecast for r in found}
+
+
+def test_forecast_from_a_single_call(spark, scratch):
+    """A made-up call one hour before the cutoff: its weekday and hour expect one call, all others none."""
+    calls = feed(spark, [call_line(enter=ms(0), handling=ms(1), ended=ms(2))])
+    found = reports.forecast_call_volume(spark, write_tables(spark, scratch, call_feed=calls), cutoff="2026-03-02 01:00:00").collect()
+    assert {r.hour_start: r.forecast for r in found if r.forecast} == {datetime.datetime(2026, 3, 9): 1.0}
+    empty = write_tables(spark, f"{scratch}/none", call_feed=calls.limit(0))
+    assert reports.forecast_call_volume(spark, empty).collect() == []
