@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from callstream.functions.text import epoch_timestamp
 from callstream.operators import calls as ops
 from callstream.operators.windows import MS_PER_MINUTE, kpi_measures
-from callstream.session import use_utc
+from callstream.session import run_folder, use_utc
+from callstream.sinks.files import read_written, write_table
 from callstream.sources.tables import stream_table
 from callstream.streaming.runner import folders
 from callstream.streaming.state import WAITING, BatchOutputs, drain_batches
@@ -80,6 +81,10 @@ def kpi_stream_balance(
                 F.sum(F.col("duration").cast("double")).alias("talk_sum"), F.count("duration").alias("talks"),
                 F.min("operators").alias("min_operators"),
             )
+            # Written, as they are read several times, and by a session that sizes its shuffles by the data.
+            staged = run_folder(spark, "balance-batch")
+            write_table(parts, staged)
+            parts = read_written(spark, staged)
             timely = parts.where(~F.col("late")).drop("late")
             merged = _merge(timely.unionByName(waiting.select(timely.columns)))
             closed = F.lit(False) if reached is None else end_ms <= reached

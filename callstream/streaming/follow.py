@@ -114,9 +114,14 @@ def track_calls(
         if settled is not None:
             late = late | (F.col("at_ms") < settled)
         columns = ["phone_nbr", "event", "at_ms", none.alias("enter_ms"), none.alias("handling_ms"), none.alias("ended_ms")]
-        timely = events.where(~late).select(*columns).union(waiting).distinct()
+        # Written first, as they are read several times, and by a session that sizes its shuffles by the data.
+        staged = run_folder(spark, "lifecycle-batch")
+        write_table(events.select(*columns, late.alias("late")), staged)
+        new = read_written(spark, staged)
+        write_table(new.where("NOT late").drop("late").union(waiting).distinct(), f"{staged}-timely")
+        timely = read_written(spark, f"{staged}-timely")
         rows = follow_events(spark, timely, reached, wait_ms, talk_ms) if reached is not None else timely.withColumn("output", F.lit(WAITING))
-        outputs.write(batch_id, rows.union(events.where(late).select(*columns, F.lit(LATE))), reached)
+        outputs.write(batch_id, rows.union(new.where("late").drop("late").withColumn("output", F.lit(LATE))), reached)
 
     drain_batches(stream_table(spark, tables_dir, "lifecycle_feed", max_files_per_trigger), ck, follow)
     if out_dir is None and checkpoint is None:
