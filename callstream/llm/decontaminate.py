@@ -3,7 +3,9 @@
 Texts become templates: numbers, names (capitalised words inside a sentence) and
 units after a number turn into typed placeholders, other words are folded to
 lower case. A capitalised word that opens a sentence may be a name or not, so its
-windows come in both readings. Windows of five template words are joined by hash.
+windows come in both readings. Windows of five template words are joined by hash,
+and beside them windows of five words as they stand, so that an exact copy is found
+whatever the question is made of.
 The values in the placeholders are then compared along each passage: a
 re-parameterised question replaces every value by one other value throughout.
 """
@@ -33,6 +35,10 @@ UNITS = frozenset(
     "ounce ounces ml l litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour hours day days "
     "week weeks month months year years kb mb gb tb celsius fahrenheit degrees percent cent cents dollar dollars euro euros".split()
 )
+NUMBER_WORDS = frozenset(
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million".split()
+)
 PLAIN, TITLE, NUMBER, UNIT, STOP = range(5)
 
 
@@ -43,7 +49,7 @@ class _WordCodes(dict):
 
     def __missing__(self, word: str) -> int:
         small = word.lower()
-        if word[0].isdigit():
+        if word[0].isdigit() or small in NUMBER_WORDS:
             kind = NUMBER
         elif not word[0].isalpha():
             kind = STOP
@@ -58,9 +64,10 @@ class _WordCodes(dict):
 
 
 def _windows(texts: list[str], codes: _WordCodes, wanted: np.ndarray | None, source: bool):
-    """Text number, word position, hash, slot values and reading of the template windows whose hash passes ``wanted``.
+    """Text number, word position, hash, slot values, reading and exactness of the windows whose hash passes ``wanted``.
 
-    The reading is true where a capitalised sentence opener is taken for a name.
+    The reading is true where a capitalised sentence opener is taken for a name. Exact
+    windows hold the words as they stand, in lower case, and have no slots.
     """
     found = [WORDS.findall(text) for text in texts]
     words = [word for words in found for word in words]
@@ -78,41 +85,51 @@ def _windows(texts: list[str], codes: _WordCodes, wanted: np.ndarray | None, sou
     kept = np.flatnonzero(kind != STOP)
     size = len(kept) - WINDOW_WORDS + 1
     if size <= 0:
-        return [np.zeros(0, np.int64)] * 3 + [[], np.zeros(0, bool)]
+        return [np.zeros(0, np.int64)] * 3 + [[], np.zeros(0, bool), np.zeros(0, bool)]
     symbol, text_of, literal, opener = symbol[kept], text_of[kept], ~slot[kept], ((kind == TITLE) & starts)[kept]
     literals, openers = np.zeros(size, np.int64), np.zeros(size, np.int64)
     for ahead in range(WINDOW_WORDS):
         literals += literal[ahead : ahead + size]
         openers |= opener[ahead : ahead + size].astype(np.int64) << ahead
-    good = (text_of[:size] == text_of[WINDOW_WORDS - 1 :]) & (literals >= MIN_LITERALS)
+    together = text_of[:size] == text_of[WINDOW_WORDS - 1 :]
+    good = together & (literals >= MIN_LITERALS)
     first_word = np.searchsorted(text_of, text_of)
     if source:  # a document may hold the passage mid-sentence, where its capital reads as a name
         good &= ~((np.arange(size) == first_word[:size]) & (kind[kept][:size] == TITLE))
     plain = np.flatnonzero(good)
     opened = plain[openers[plain] > 0]
     places, values, slots, named = [], [], [], []
-    for names in range(1 << WINDOW_WORDS):  # the bits of the openers taken for names
-        at = opened[(openers[opened] & names == names) & (literals[opened] > names.bit_count())] if names else plain
-        value = np.zeros(len(at), np.uint64)
-        for ahead in range(WINDOW_WORDS):
-            value = (value ^ (np.uint64(TITLE) if names >> ahead & 1 else symbol[at + ahead])) * np.uint64(0x9E3779B97F4A7C15)
+
+    def add(at: np.ndarray, symbols: list[np.ndarray], seed: int, taken_for_name: bool) -> np.ndarray:
+        """Hash the windows at ``at`` from their symbols, and keep those that are wanted."""
+        value = np.full(len(at), seed, np.uint64)
+        for part in symbols:
+            value = (value ^ part) * np.uint64(0x9E3779B97F4A7C15)
             value ^= value >> np.uint64(29)
         if wanted is not None:
             passed = wanted[value & np.uint64(len(wanted) - 1)]
             at, value = at[passed], value[passed]
         places.append(at)
         values.append(value)
-        named.append(np.full(len(at), names > 0))
+        named.append(np.full(len(at), taken_for_name))
+        return at
+
+    for names in range(1 << WINDOW_WORDS):  # the bits of the openers taken for names
+        at = opened[(openers[opened] & names == names) & (literals[opened] > names.bit_count())] if names else plain
+        at = add(at, [np.uint64(TITLE) if names >> ahead & 1 else symbol[at + ahead] for ahead in range(WINDOW_WORDS)], 0, names > 0)
         slots += [
             [words[kept[begin + ahead]].lower() for ahead in range(WINDOW_WORDS) if names >> ahead & 1 or not literal[begin + ahead]]
             for begin in at.tolist()
         ]
+    at, word = np.flatnonzero(together), code[kept] & ~np.uint64(7)
+    slots += [[]] * len(add(at, [word[at + ahead] for ahead in range(WINDOW_WORDS)], 1, False))
     at = np.concatenate(places)
-    return [text_of[at], at - first_word[at], np.concatenate(values).view(np.int64), slots, np.concatenate(named)]
+    exact = np.arange(len(at)) >= len(at) - len(places[-1])
+    return [text_of[at], at - first_word[at], np.concatenate(values).view(np.int64), slots, np.concatenate(named), exact]
 
 
 def template_windows(df: DataFrame, row_id: str, text: str, wanted: np.ndarray | None = None, source: bool = False) -> DataFrame:
-    """Template windows of every text: ``id``, ``row``, ``position``, ``window``, ``slots``, ``named``.
+    """Windows of every text: ``id``, ``row``, ``position``, ``window``, ``slots``, ``named``, ``exact``.
 
     ``wanted`` is a bitmap over the low bits of window hashes; others are left out
     where they are made. ``source`` marks the benchmark side. ``named`` tells that a
@@ -124,18 +141,18 @@ def template_windows(df: DataFrame, row_id: str, text: str, wanted: np.ndarray |
         for batch in batches:
             begin = 0
             for texts in text_chunks(batch.column(2)):
-                text_of, position, window, slots, named = _windows(texts, codes, wanted, source)
+                text_of, position, window, slots, named, exact = _windows(texts, codes, wanted, source)
                 rows = pa.array(text_of + begin)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(position, pa.int64()),
-                     pa.array(window, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(named)],
-                    ["id", "row", "position", "window", "slots", "named"],
+                     pa.array(window, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(named), pa.array(exact)],
+                    ["id", "row", "position", "window", "slots", "named", "exact"],
                 )
                 begin += len(texts)
 
     kind = df.schema[row_id].dataType.simpleString()
     rows = df.select(F.col(row_id).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, row long, position long, window long, slots array<string>, named boolean")
+    return rows.mapInArrow(run, f"id {kind}, row long, position long, window long, slots array<string>, named boolean, exact boolean")
 
 
 def find_leaks(
@@ -144,9 +161,10 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``coverage``, ``reworded``.
 
-    ``coverage`` is the share of the item's template windows found in the document
-    (at least ``min_coverage``); ``reworded`` tells that some slot values differ.
-    Windows count when the passage around them maps each slot value of the item to
+    ``coverage`` is the share of the item's windows found in the document (at least
+    ``min_coverage``), of the exact or of the template windows, whichever is greater;
+    ``reworded`` tells that some slot values differ. Exact windows always count.
+    Template windows count when the passage around them maps each slot value of the item to
     one value, or when their own values are unchanged. Those that match only with a
     sentence opener taken for a name need one value throughout for each of their own
     slots, and leave the other windows as they are. Null and empty texts, and
@@ -155,9 +173,9 @@ def find_leaks(
     """
     items = template_windows(benchmark, item_id, text, source=True).select(
         F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"),
-        F.col("named").alias("item_named"),
+        F.col("named").alias("item_named"), "exact",
     ).distinct().checkpoint()
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("windows"))
+    sizes = items.groupBy("item_id", "exact").agg(F.countDistinct("item_position").alias("windows"))
     wanted = np.zeros(1 << FILTER_BITS, bool)
     low_bits = items.select(F.col("window").bitwiseAND(F.lit(len(wanted) - 1)).alias("low")).distinct()
     wanted[low_bits.toArrow()["low"].to_numpy()] = True
@@ -173,8 +191,8 @@ def find_leaks(
         return F.transform(F.array_distinct(F.flatten(F.transform(matches, lambda m: m["pairs"]))), lambda pair: pair["item"])
 
     passages = (
-        template_windows(docs, doc_id, text, wanted).join(items, "window")
-        .groupBy("id", "row", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
+        template_windows(docs, doc_id, text, wanted).join(items, ["window", "exact"])
+        .groupBy("id", "row", "item_id", "exact", (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(F.collect_set(match).alias("matches"))
         .withColumn("sure", values(F.filter("matches", lambda m: ~m["named"])))
         .withColumn("every", values(F.col("matches")))
@@ -185,18 +203,20 @@ def find_leaks(
     steady = ~F.arrays_overlap(F.transform("match.pairs", lambda pair: pair["item"]), "clashing")
     counts = F.col("match.unchanged") | F.when(F.col("match.named"), steady).otherwise(F.col("consistent"))
     return (
-        passages.select("id", "row", "item_id", "consistent", "clashing", F.explode("matches").alias("match"))
+        passages.select("id", "row", "item_id", "exact", "consistent", "clashing", F.explode("matches").alias("match"))
         .select(
-            "id", "row", "item_id", F.when(counts, F.col("match.position")).alias("position"),
+            "id", "row", "item_id", "exact", F.when(counts, F.col("match.position")).alias("position"),
             F.when(F.col("match.unchanged"), F.col("match.position")).alias("same"),
             (~F.col("match.named") & ~F.col("match.unchanged")).alias("changed"),
         )
-        .groupBy("id", "row", "item_id")
+        .groupBy("id", "row", "item_id", "exact")
         .agg(F.size(F.collect_set("position")).alias("found"), F.size(F.collect_set("same")).alias("same"), F.max("changed").alias("changed"))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "exact"])
         .select(
-            F.col("id").alias("doc_id"), "item_id", (F.col("found") / F.col("windows")).alias("coverage"),
+            "id", "row", "item_id", (F.col("found") / F.col("windows")).alias("coverage"),
             (F.col("changed") | (F.col("found") > F.col("same"))).alias("reworded"),
         )
         .where(F.col("coverage") >= min_coverage)
+        .groupBy("id", "row", "item_id").agg(F.max("coverage").alias("coverage"), F.max("reworded").alias("reworded"))
+        .select(F.col("id").alias("doc_id"), "item_id", "coverage", "reworded")
     )

@@ -26,6 +26,7 @@ BUCKETS = 1 << 16
 SMOOTHING = 0.5
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
+CHUNK_CHARS = 1_000_000  # arrays over all characters of a chunk take about 40 bytes for each
 
 # First and last code point of each script's letters; letters elsewhere share one further script.
 SCRIPTS = (
@@ -89,7 +90,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
             for name in batch.column(1).unique().to_pylist():
                 rows = batch.filter(pc.equal(batch.column(1), name))
                 total = totals.setdefault(name, np.zeros(BUCKETS + len(SCRIPT_NAMES), np.int64))
-                for texts in text_chunks(rows.column(0)):
+                for texts in text_chunks(rows.column(0), CHUNK_CHARS):
                     script, bucket, _ = _trigrams(texts)
                     letters = script > 0
                     total[:BUCKETS] += np.bincount(bucket[letters], minlength=BUCKETS)
@@ -201,4 +202,4 @@ def detect_language(text: str | Column, model: LanguageModel | None, switch_pena
     def make():
         return (lambda texts: _label(texts, model, switch_penalty)) if model else undetermined
 
-    return text_column(make, "language string, score double, spans array<struct<start:int,end:int,language:string>>", text)
+    return text_column(make, "language string, score double, spans array<struct<start:int,end:int,language:string>>", text, CHUNK_CHARS)

@@ -28,12 +28,16 @@ from callstream.llm.spans import SPANS, Span, span_array
 
 KINDS = ("assign", "access", "hex")
 MAX_LAYER_BYTES = 64 << 20
+# Escapes nested deeper than so many layers are resolved at once, so that the work stays in proportion to the text.
+MAX_ESCAPE_LAYERS = 8
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # the whole run, as the pattern is greedy
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:x[0-9A-Fa-f]{1,6}|[0-9]{1,7});")
 ESCAPE_MARK = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|&#")
+ESCAPE_ENDS = frozenset("0123456789abcdefABCDEF;")
+LAST_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:x[0-9A-Fa-f]{1,6}|[0-9]{1,7});)\Z")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
@@ -55,10 +59,15 @@ def _inflate(data: bytes) -> Iterator[bytes]:
         if data.startswith(magic):
             unpacker, rest, unpacked = opener(), data, False
             try:
-                while not unpacker.eof and (part := unpacker.decompress(rest, MAX_LAYER_BYTES // 2)):
+                while part := unpacker.decompress(rest, MAX_LAYER_BYTES // 2):
                     unpacked = True
                     yield part
                     rest = getattr(unpacker, "unconsumed_tail", b"")
+                    if unpacker.eof:  # another archive may follow at once
+                        rest = unpacker.unused_data
+                        if not rest.startswith(magic):
+                            return
+                        unpacker = opener()
             except (zlib.error, OSError, EOFError, lzma.LZMAError):
                 pass
             if unpacked or magic != b"\x78":  # text may start with x
@@ -120,9 +129,36 @@ def _packed(text: str, start: int, end: int) -> Layer:
     return text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text))
 
 
-def _unwrap(layer: Layer) -> Iterator[Layer]:
+def _collapse_escapes(layer: Layer) -> Layer:
+    """The layer with escapes of ASCII characters resolved until none is left, in one pass.
+
+    A resolved character may complete another escape with what stands before it or
+    follows, so the end of the text so far is looked at after each character.
+    """
+    text, starts, ends = layer
+    out, first, last = [], [], []
+    for char, start, end in zip(text, starts, ends):
+        out.append(char)
+        first.append(start)
+        last.append(end)
+        while out[-1] in ESCAPE_ENDS and (m := LAST_ESCAPE.search("".join(out[-11:]))) and (plain := _unescape(m[0])).isascii() and len(plain) == 1:
+            begin = len(m[0])
+            start, end = first[-begin], last[-1]
+            del out[-begin:], first[-begin:], last[-begin:]
+            out.append(plain)
+            first.append(start)
+            last.append(end)
+    return "".join(out), first, last
+
+
+def _unwrap(layer: Layer, depth: int = 0) -> Iterator[Layer]:
     """The layers encoded in ``layer``: its text with escapes resolved, and each base64 run decoded."""
     text, starts, ends = layer
+    if depth >= MAX_ESCAPE_LAYERS and ESCAPE_MARK.search(text):
+        plain = _collapse_escapes(layer)
+        if plain[0] != text:
+            yield plain
+            return
     if ESCAPE_MARK.search(text):
         if isinstance(starts, np.ndarray):
             plain = ESCAPES.sub(lambda m: _unescape(m[0]), text)
@@ -180,7 +216,7 @@ def find_in_text(text: str) -> list[Span]:
         if not inner or (place := (xxhash.xxh3_128_digest(inner), int(starts[0]), int(ends[-1]))) in seen:
             continue
         seen.add(place)
-        work.append(_unwrap(layer))
+        work.append(_unwrap(layer, len(work)))
         for kind, start, end, _ in scan(inner):
             span = Span(kind, int(starts[start]), int(ends[end - 1]), False)
             if span[:3] not in known:

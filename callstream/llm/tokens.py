@@ -15,6 +15,7 @@ from collections.abc import Callable
 from functools import cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -109,9 +110,28 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+# Runs of white space that the encoding's own pattern cannot take in one piece.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
+
+
+def _encode_ordinary(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, in which special tokens are ordinary text.
+
+    A long run of white space is encoded by itself. Its last character belongs to the
+    word that follows, if one does, as in the encoding's pattern.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:]) if done else encoding.encode_ordinary(text)
+
+
 def text_encoder(path: str, dtype: str) -> Callable[[str], bytes]:
     """Text to its token ids as little-endian bytes, by a ``.tiktoken`` rank file or a ``tokenizers`` JSON file."""
     if path.endswith(".tiktoken"):
-        encode = byte_level_encoding(path).encode_ordinary
-        return lambda text: np.array(encode(text), dtype).tobytes()
+        encoding = byte_level_encoding(path)
+        return lambda text: np.array(_encode_ordinary(encoding, text), dtype).tobytes()
     return unit_ids(path, dtype).text_ids

@@ -20,6 +20,7 @@ BLOCK_VECTORS = 256
 CHUNK_QUERIES = 8_192
 CHUNK_VECTORS = 65_536
 EXACT = 2.0**53  # up to here doubles hold every integer
+LARGEST = 2.0**63  # scores are long integers
 
 
 def _order(vectors: np.ndarray) -> np.ndarray:
@@ -34,16 +35,23 @@ def search_blocks(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best (query row, vector id, score) per query among vectors of another id, ties to the smaller id.
 
-    All values are whole numbers held as doubles, small enough for exact scores.
+    All values are whole numbers held as doubles. Where a score could pass 2^53, scores are
+    computed in integers, and blocks are only left out when their bound falls short by
+    more than its rounding error.
     """
+    largest = queries.shape[1] * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
+    number = np.float64 if largest <= EXACT else np.int64
+    slack = 0.0 if largest <= EXACT else largest * queries.shape[1] / EXACT
     order = _order(vectors)
     vectors, ids = vectors[order], ids[order]
     edges = np.arange(0, len(vectors), BLOCK_VECTORS)
     highest, lowest = np.maximum.reduceat(vectors, edges), np.minimum.reduceat(vectors, edges)
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    kth = np.full(len(queries), -np.inf)
-    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    bounds += slack
+    queries, vectors = queries.astype(number, copy=False), vectors.astype(number, copy=False)
+    kth = np.full(len(queries), -LARGEST, number)
+    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, number))
     active = np.arange(len(queries))
     for turn in range(len(edges)):
         active = active[bounds[active, visits[active, turn]] >= kth[active]]
@@ -87,7 +95,7 @@ def top_inner_products(
     and one that appears several times is answered once. Vectors that are null or
     hold a null or non-finite component take no part, nor do rows without an id.
     Components missing from the shorter of two vectors count as 0. Values so large
-    that a score could pass 2^53 raise an error, as scores would not be exact.
+    that a score might not fit in 64 bits raise an error.
 
     Both sides are dealt into chunks of bounded size, and every query chunk meets
     every vector chunk in one task, which keeps the k best of each query.
@@ -114,8 +122,8 @@ def top_inner_products(
             width = max(table["vector"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max() for table in (asked, stored))
             query_ids = asked["id"].to_numpy()
             wanted, vectors = _matrix(asked["vector"], width), _matrix(stored["vector"], width)
-            if width * np.abs(wanted).max(initial=0) * np.abs(vectors).max(initial=0) > EXACT:
-                raise ValueError("vector components are too large for exact integer scores")
+            if width * np.abs(wanted).max(initial=0) * np.abs(vectors).max(initial=0) >= LARGEST:
+                raise ValueError("vector components are so large that a score may not fit in 64 bits")
             rows, vector, score = search_blocks(wanted, query_ids, vectors, stored["id"].to_numpy(), k)
             rows = query_ids[rows]
         return pa.table({"query_id": pa.array(rows, pa.int64()), "vec_id": pa.array(vector, pa.int64()), "score": pa.array(score.astype(np.int64))})

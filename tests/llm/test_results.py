@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from callstream.llm import decontaminate, packing, personal_data, queries, secret_scan, simhash, tokens
 from callstream.llm.token_counts import unit_counts
+from callstream.llm.top_inner_products import top_inner_products
 
 # Characters that splitting rules, case folding and Unicode versions treat differently.
 TRICKY = [*"ab  \n\tÉéß'sdl.!?,,..1_२٣日本ΣςİՀ²½Ⅷ\x1c\x85\xa0AB", "́", "​", "\U0001f600",
@@ -228,3 +229,68 @@ def test_scores_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     sums = queries.document_scores(spark, folder).where("held_out").selectExpr("sum(base_score)", "sum(score)").first()
     assert sums[1] > sums[0]
+
+
+@pytest.mark.parametrize("size", [2_000_000, 40_000])
+def test_scores_of_large_components_are_exact(spark, size):
+    pick = random.Random(size)
+    rows = [(i, [float(pick.randint(size - 40, size) * pick.choice([1, 1, 1, -1])) for _ in range(8)]) for i in range(600)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(vectors.where("vec_id < 20"), vectors, k=5).collect()
+    whole = [(i, [int(64 * x) for x in v]) for i, v in rows]
+    for query, wanted in whole[:20]:
+        scores = sorted((-sum(a * b for a, b in zip(wanted, v)), i) for i, v in whole if i != query)[:5]
+        assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+
+
+def test_token_ids_around_long_white_space():
+    encoding, encode = (make(tokens.tokenizer_path("byte_bpe_50k.tiktoken")) for make in (tokens.byte_level_encoding, lambda path: tokens.text_encoder(path, "<u4")))
+    for space in (" ", "\n", " \t", "　", "\x85 "):
+        for before, after in (("", ""), ("x", ""), ("x", "y z"), ("", "\ty"), ("a ", "!")):
+            text = before + space * 10_001 + after
+            assert np.frombuffer(encode(text), "<u4").tolist() == encoding.encode_ordinary(text)
+    ids = np.frombuffer(encode("x" + " " * 1_000_000 + "y"), "<u4").tolist()  # more than the encoding's own pattern can take
+    assert encoding.decode(ids) == "x" + " " * 1_000_000 + "y"
+
+
+@pytest.mark.parametrize("nested", ["%" + "25" * 50_000 + "70assword=abcdef123456", "\\u005c" + "u005c" * 20_000 + "u0070assword=abcdef123456"])
+def test_secret_under_very_many_escapes(nested):
+    """A made-up credential whose first letter is escaped again and again."""
+    assert ("assign", 0, len(nested)) in {span[:3] for span in secret_scan.find_in_text(nested)}
+
+
+@pytest.mark.parametrize("depth", range(1, 14))
+def test_escapes_and_base64_at_every_depth(depth):
+    """A made-up credential with a letter beyond ASCII, in base64 under escapes."""
+    run = quote(base64.b64encode('é token = "abcdef123456"'.encode()).decode() + " é", safe="")
+    for _ in range(depth):
+        run = run.replace("%", "%25") + "%41"
+    assert "assign" in {span.kind for span in secret_scan.find_in_text(run)}
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress])
+def test_secret_in_the_second_of_joined_archives(pack):
+    """A made-up credential behind another archive, as joining two files gives."""
+    run = base64.b64encode(pack(b"first ") + pack(b'token = "abcdef123456"')).decode()
+    assert [span[:3] for span in secret_scan.find_in_text(run)] == [("assign", 0, len(run))]
+
+
+def test_exact_copies_of_short_and_numeric_questions(spark, make_docs):
+    questions = ["What is 3 plus 5?", "Compute 3 + 5 + 7 + 9 + 11 + 13.", "A farmer has 9 cows and sells 4 of them. How many cows are left?"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = [f"Some words before. {question} And after" for question in questions]
+    texts += ["A farmer has twelve cows and sells seven of them. How many cows are left?", "What is this plus that? Compute nothing. A farmer has cows."]
+    found = decontaminate.find_leaks(make_docs(texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(0, 0, False), (1, 1, False), (2, 2, False), (3, 2, True)]
+
+
+def test_every_exact_copy_is_found(spark, make_docs):
+    """Questions of any five or more words, with capitals, numbers and stops anywhere, inside other text."""
+    pick = random.Random(8)
+    words = ["Tom", "has", "3", "5.", "kg", "of", "The", "apples", "two", "SUM", "and", "Is", "days", "x", "7,5", "go!"]
+    questions = [" ".join(pick.choices(words, k=pick.randint(5, 9))) for _ in range(60)]
+    texts = [" ".join([*pick.choices("abcdefg", k=5), question.upper() if pick.random() < 0.2 else question, *pick.choices("hijklm", k=5)]) for question in questions]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(make_docs(texts), items).collect()}
+    assert {(i, i) for i in range(len(questions))} <= found
+    assert decontaminate.find_leaks(make_docs([" ".join(pick.choices("abcdefghijklm", k=200)) for _ in range(50)]), items).count() == 0
