@@ -39,20 +39,30 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def without_rows(spark: SparkSession, rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in ``dropped``.
+
+    The keys are written first. Spark then knows how few they are and sends them to the
+    documents, instead of shuffling all texts to leave out some.
+    """
+    folder = run_folder(spark, "corpus-dropped")
+    dropped.select("row_key").write.parquet(folder)
+    return rows.join(spark.read.parquet(folder), "row_key", "left_anti").select(*COLUMNS)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
     rows = with_row_keys(spark, docs)
     place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row_key")
     groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), shingle_words=4, max_distance=4, doc_id="place")
-    firsts = groups.where("doc_id = component_id").select("doc_id.row_key")
-    return rows.join(firsts, "row_key", "left_semi").select(*COLUMNS)
+    return without_rows(spark, rows, groups.where("NOT (doc_id = component_id)").select("doc_id.row_key"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, also with other numbers, names or units."""
     rows = with_row_keys(spark, docs)
     leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), doc_id="row_key")
-    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*COLUMNS)
+    return without_rows(spark, rows, leaks.select(F.col("doc_id").alias("row_key")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
