@@ -1,11 +1,11 @@
-"""Find and mask personal data: e-mail and IP addresses, payment cards, phone numbers.
+"""Find and mask personal data: e-mail and IP addresses, payment cards, phone numbers, names and street addresses.
 
 Fixed patterns find the regular forms. A linear-chain conditional random field
 over word shapes, trained from a small labelled table, adds forms that the
 patterns miss, such as phone numbers without a country code. Only words that hold
-a digit or an at sign can be personal data for the field; all others are fixed to
+a digit or an at sign can be such data; all others are fixed to
 "outside", so a text falls apart into short independent runs, which are decoded
-in batches.
+in batches. A second field finds names and street addresses (see ``names``).
 """
 
 from __future__ import annotations
@@ -15,16 +15,18 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from callstream.llm import crf
+from callstream.llm import crf, names
 from callstream.llm.batches import text_column
 from callstream.llm.spans import SPANS, Span, span_array
 
 KINDS = ("email", "ip", "card", "phone")
+ALL_KINDS = (*KINDS, names.NAME, names.ADDRESS)
 OUTSIDE = "outside"
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -101,15 +103,15 @@ def word_features(word: str, before: str, run_digits: str) -> list[str]:
     core = word[slice(*_core(word))]
     shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core))
     digits = _digits(core)
-    names = [
+    features = [
         "bias", f"shape:{shape[:24]}", "short:" + re.sub(r"(.)\1+", r"\1", shape)[:24], f"digits:{min(len(digits), 20)}",
         f"run:{min(len(run_digits), 20)}", f"before:{before.strip('.,:;').lower()}", f"first:{shape[:1]}",
     ]
     if 16 <= len(run_digits) <= 19:
-        names.append(f"check:{luhn(run_digits)}")
+        features.append(f"check:{luhn(run_digits)}")
     if re.fullmatch(r"9+(\.9+){3}(:9+)?", shape):
-        names.append(f"octets:{_is_ip(core.split(':')[0])}")
-    return names
+        features.append(f"octets:{_is_ip(core.split(':')[0])}")
+    return features
 
 
 def _runs(text: str) -> list[list[tuple[int, int]]]:
@@ -129,8 +131,19 @@ def _run_features(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
     return [word_features(text[start:end], ahead[-1] if ahead else "", digits) for start, end in run]
 
 
+class Model(NamedTuple):
+    """The trained fields: one for words with a digit or an at sign, one for names and street addresses."""
+
+    marked: crf.ChainModel
+    named: crf.ChainModel
+
+
+def train() -> Model:
+    return Model(_train_marked(), names.train())
+
+
 @cache
-def train(labelled: Sequence[str] = LABELLED) -> crf.ChainModel:
+def _train_marked(labelled: Sequence[str] = LABELLED) -> crf.ChainModel:
     """Train the field from lines that mark personal data as ``[kind words]``."""
     sequences, tags = [], []
     for line in labelled:
@@ -162,10 +175,10 @@ def _overlaps(taken: list[list[int]], start: int, end: int) -> bool:
     return at > 0 and taken[at - 1][1] > start
 
 
-def find_in_texts(texts: list[str], model: crf.ChainModel) -> list[list[Span]]:
+def find_in_texts(texts: list[str], model: Model) -> list[list[Span]]:
     """All personal data of each text, ordered by kind and start; added spans never overlap those of the patterns."""
     runs = [(at, run) for at, text in enumerate(texts) for run in _runs(text)]
-    paths = model.decode([np.stack([model.scores(names) for names in _run_features(texts[at], run)]) for at, run in runs])
+    paths = model.marked.decode([np.stack([model.marked.scores(row) for row in _run_features(texts[at], run)]) for at, run in runs])
     found = [scan(text) for text in texts]
     taken = [_merged(spans) for spans in found]
     for (at, run), path in zip(runs, paths):
@@ -177,8 +190,11 @@ def find_in_texts(texts: list[str], model: crf.ChainModel) -> list[list[Span]]:
             members = list(words)
             start, end = cores[members[0]][0], cores[members[-1]][1]
             if start < end:
-                found[at].append(Span(model.labels[label], start, end, False))
-    return [sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end)) for spans in found]
+                found[at].append(Span(model.marked.labels[label], start, end, False))
+    for spans, named in zip(found, names.find_names(texts, model.named)):
+        covered = _merged(spans)
+        spans += [span for span in named if not _overlaps(covered, span.start, span.end)]
+    return [sorted(spans, key=lambda span: (ALL_KINDS.index(span.kind), span.start, span.end)) for spans in found]
 
 
 def mask(text: str, spans: list[Span]) -> str:
@@ -191,7 +207,7 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def find_personal_data(text: str | Column, model: crf.ChainModel) -> Column:
+def find_personal_data(text: str | Column, model: Model) -> Column:
     """Array of spans per text (null and empty texts: none)."""
 
     def make():
@@ -200,7 +216,7 @@ def find_personal_data(text: str | Column, model: crf.ChainModel) -> Column:
     return text_column(make, f"spans {SPANS}", text)["spans"]
 
 
-def mask_personal_data(text: str | Column, model: crf.ChainModel) -> Column:
+def mask_personal_data(text: str | Column, model: Model) -> Column:
     """The texts with personal data masked (null becomes the empty text)."""
 
     def make():

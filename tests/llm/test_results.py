@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
 from urllib.parse import quote
 
 import duckdb
@@ -294,3 +295,40 @@ def test_every_exact_copy_is_found(spark, make_docs):
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(make_docs(texts), items).collect()}
     assert {(i, i) for i in range(len(questions))} <= found
     assert decontaminate.find_leaks(make_docs([" ".join(pick.choices("abcdefghijklm", k=200)) for _ in range(50)]), items).count() == 0
+
+
+def test_names_and_addresses_that_the_training_lines_lack():
+    """Made-up people and streets."""
+    texts = {
+        "We spoke with Karen Oduya yesterday.": "We spoke with <NAME> yesterday.",
+        "The parcel for Mr. Petrosyan is at 48 Chestnut Avenue now.": "The parcel for <NAME> is at <ADDRESS> now.",
+        "Er wohnt in der Rosenstraße 19, sagt Frau Özdemir.": "Er wohnt in der <ADDRESS>, sagt <NAME>.",
+        "Sophie Marchand, 17 rue Voltaire, sophie@example.org": "<NAME>, <ADDRESS>, <EMAIL>",
+    }
+    texts |= dict.fromkeys([
+        "The United Nations met in Geneva on Monday. The Road was closed.", "Mark my words. The Street is long.",
+        "We read about Napoleon and the Eiffel Tower in Paris.", "Version 2.0 of the License",
+    ])
+    found = personal_data.find_in_texts(list(texts), personal_data.train())
+    assert [personal_data.mask(text, spans) for text, spans in zip(texts, found)] == [masked or text for text, masked in texts.items()]
+
+
+def test_given_documents_hold_no_names(spark, sf001):
+    """The given documents are made of invented syllables, so every name found in them would be wrong."""
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
+    assert not any(span.kind in ("name", "address") for spans in personal_data.find_in_texts(texts, personal_data.train()) for span in spans)
+
+
+def test_decoded_paths_are_the_best_of_all(spark):
+    """Viterbi against every possible path."""
+    model = personal_data.train().marked
+    pick = np.random.default_rng(3)
+    sequences = [pick.normal(size=(length, len(model.labels))) * 3 for length in (1, 2, 3, 4, 4)]
+
+    def worth(scores, path):
+        steps = [0, *path, 0]
+        return sum(model.transitions[a, b] for a, b in zip(steps, steps[1:])) + sum(row[label] for row, label in zip(scores, path))
+
+    for scores, path in zip(sequences, model.decode(sequences)):
+        best = max(product(range(len(model.labels)), repeat=len(scores)), key=lambda other: worth(scores, other))
+        assert tuple(path) == best
