@@ -27,6 +27,7 @@ WINDOW_WORDS = 5
 MIN_COVERAGE = 0.8
 MIN_LITERALS = 2  # plain words that a window needs, so that placeholders alone never match
 FILTER_BITS = 22
+CHUNK_CHARS = 1_000_000
 
 WORDS = re.compile(r"[^\W\d_]+|\d(?:[\d.,:]*\d)?|[.!?\n]+")
 # Units of length, mass, volume, time, data, temperature and money, as written after a number.
@@ -45,7 +46,7 @@ PLAIN, TITLE, NUMBER, UNIT, STOP = range(5)
 class _WordCodes(dict):
     """Word to its hash, with the word's kind in the low three bits; remembers a bounded number of words."""
 
-    LIMIT = 500_000
+    LIMIT = 100_000
 
     def __missing__(self, word: str) -> int:
         small = word.lower()
@@ -140,7 +141,7 @@ def template_windows(df: DataFrame, row_id: str, text: str, wanted: np.ndarray |
         codes = _WordCodes()
         for batch in batches:
             begin = 0
-            for texts in text_chunks(batch.column(2)):
+            for texts in text_chunks(batch.column(2), CHUNK_CHARS):
                 text_of, position, window, slots, named, exact = _windows(texts, codes, wanted, source)
                 rows = pa.array(text_of + begin)
                 yield pa.RecordBatch.from_arrays(
