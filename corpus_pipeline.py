@@ -18,10 +18,17 @@ from callstream.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 CAPACITY = 2048
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of bounded size: 10,000 long texts at once fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the detected language; texts without letters (null and empty ones too) are left out."""
+    bound_batches(spark)
     model = language.train(docs)
     if model is None:  # nothing to learn from: only texts without letters can be told
         return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
@@ -52,6 +59,7 @@ def without_rows(spark: SparkSession, rows: DataFrame, dropped: DataFrame) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    bound_batches(spark)
     rows = with_row_keys(spark, docs)
     place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row_key")
     groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), shingle_words=4, max_distance=4, doc_id="place")
@@ -60,6 +68,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, also with other numbers, names or units."""
+    bound_batches(spark)
     rows = with_row_keys(spark, docs)
     leaks = decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), doc_id="row_key")
     return without_rows(spark, rows, leaks.select(F.col("doc_id").alias("row_key")))
@@ -67,12 +76,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
+    bound_batches(spark)
     masked = docs.withColumn("text", personal_data.mask_personal_data("text", personal_data.train()))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document and its place in sequences of 2,048 tokens."""
+    bound_batches(spark)
     pieces = packing.tokenize_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, capacity=CAPACITY)
     return packing.pack(pieces, CAPACITY, packing.plan_matching)
 
