@@ -19,7 +19,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-MEMORY_UNITS = 1_500_000
+MEMORY_UNITS = 400_000  # about 100 MB in each worker process
 MEMORY_CHARS = 48
 
 # The split pattern of byte-level tokenizers, for texts without the characters in UNSETTLED: those that Python's
