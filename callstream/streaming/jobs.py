@@ -17,17 +17,19 @@ from callstream.functions.json import normalize_json
 from callstream.functions.text import epoch_timestamp
 from callstream.operators import calls as ops
 from callstream.operators import generate as gen
+from callstream.operators.joins import interval_join
 from callstream.operators.sequence import count_rows, number_records
 from callstream.operators.windows import company_kpis
 from callstream.plans.generation import DEFAULT_CALLS, phone_pool
-from callstream.plans.lifecycle import busy_events, match_pickups, pickup_calls
-from callstream.session import use_utc
-from callstream.sinks.files import print_lines
+from callstream.plans.lifecycle import busy_events, pickup_calls
+from callstream.session import run_folder, use_utc
+from callstream.sinks.files import print_lines, read_written, write_table
 from callstream.sinks.topics import sink_kafka, write_topic
 from callstream.sources.lines import source_replay
 from callstream.sources.tables import stream_table
 from callstream.sources.topics import Topic, keyless_records, read_topic, source_kafka
 from callstream.streaming.runner import drain, file_sink, folders, run_paced, stream_session
+from callstream.streaming.state import WAITING, BatchOutputs, drain_batches
 
 
 def arrives_in_time(time: str, delay: str) -> Column:
@@ -331,6 +333,34 @@ def replay_feed(
     return spark.read.parquet(out)
 
 
+# A call waiting for Busy events has no busy_at, and a Busy event kept for calls still to come no handling_ms.
+PICKUPS = "record_id long, phone string, handling_ms long, agent_id string, busy_at timestamp"
+JOINED = "joined"
+NOTHING_SETTLED = -(2**62)  # before any instant
+
+
+def join_waiting(events: DataFrame, bound_ms: int, settled_ms: int | None) -> DataFrame:
+    """Calls matched to the Busy events known so far, and what must wait, as ``PICKUPS`` with their ``output``.
+
+    ``fresh`` marks events that no earlier batch has seen: a pair is written when its later
+    half comes. A call without a match is written once no event before ``settled_ms`` is
+    still to come that could match it. None settles everything.
+    """
+
+    def waits(ms: Column) -> Column:
+        return F.lit(False) if settled_ms is None else ms >= settled_ms - bound_ms
+
+    calls = events.where("handling_ms IS NOT NULL").select(
+        "record_id", "phone", "handling_ms", epoch_timestamp("handling_ms").alias("handling_at"), F.col("fresh").alias("fresh_call")
+    )
+    busy = events.where("busy_at IS NOT NULL").select("agent_id", F.col("phone").alias("phone_nbr"), "busy_at", "fresh")
+    pairs = interval_join(calls, busy, "phone", "phone_nbr", "handling_at", "busy_at", lower_ms=0, upper_ms=bound_ms)
+    due = F.when(F.col("busy_at").isNull(), ~waits(F.col("handling_ms"))).otherwise(F.col("fresh_call") | F.col("fresh"))
+    columns = ["record_id", "phone", "handling_ms", "agent_id", "busy_at"]
+    waiting = events.where(waits(F.coalesce("handling_ms", F.unix_millis("busy_at"))))
+    return pairs.where(due).select(*columns, F.lit(JOINED).alias("output")).union(waiting.select(*columns, F.lit(WAITING).alias("output")))
+
+
 def pickup_join_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -338,47 +368,46 @@ def pickup_join_stream(
     checkpoint: str | None = None,
     bound_ms: int = 2000,
     delay: str = "90 minutes",
-    state_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pickup join of two streams: calls at their pickup instant and agent Busy events.
 
-    A call is sent at hang-up, long after its pickup, so both sides carry a
-    watermark ``delay`` behind their latest event time. A call is matched to Busy
-    events of its phone up to ``bound_ms`` after pickup, and written without a match
-    once the watermark passes. Calls that arrive more than ``delay`` after their
-    pickup, or before it, go to ``<out_dir>-late`` instead.
+    A call is sent at hang-up, long after its pickup, so events are kept until both
+    streams are ``delay`` past them. A call is matched to Busy events of its phone up to
+    ``bound_ms`` after pickup, and written without a match once none can come any more.
+    Calls that arrive more than ``delay`` after their pickup, or before it, go to
+    ``<out_dir>-late`` instead.
 
-    With folders of its own to resume from, the job leaves the latest calls waiting
-    for events still to come. A run without them is final: a last tick, later than
-    any event, lets every waiting call out.
+    What waits is a table that each micro-batch joins with its own events, so the work is
+    shuffled by data size. With folders of its own to resume from, the job leaves the latest
+    calls waiting for events still to come; a run without them is final and lets them out.
     """
     use_utc(spark)
     out, ck = folders(spark, "pickup_join_stream", out_dir, checkpoint)
-    ticks = f"{ck}-ticks"
-    spark.createDataFrame([], "tick timestamp").write.mode("append").parquet(ticks)
+    outputs = BatchOutputs(spark, out, PICKUPS)
     feed = stream_table(spark, tables_dir, "call_feed", max_files_per_trigger, spread=True)
-    status = stream_table(spark, tables_dir, "agent_status", max_files_per_trigger)
-
-    def joined() -> DataFrame:
-        tick = spark.readStream.schema("tick timestamp").parquet(ticks)
-        calls = ops.decode_calls(feed).withColumn("_time", epoch_timestamp("handling_ms")).where(arrives_in_time("_time", delay))
-        # Ticks carry keys of their own: rows without a key would be filtered out before they move the watermark.
-        calls = pickup_calls(calls).unionByName(
-            tick.select(F.lit("call tick").alias("phone"), F.col("tick").alias("handling_at")), allowMissingColumns=True
-        )
-        busy = busy_events(status).unionByName(
-            tick.select(F.lit("agent tick").alias("phone_nbr"), F.col("tick").alias("busy_at")), allowMissingColumns=True
-        )
-        return match_pickups(calls.withWatermark("handling_at", delay), busy.withWatermark("busy_at", delay), bound_ms)
-
-    with stream_session(spark, state_partitions):
-        drain(file_sink(joined(), out, ck))
-        if out_dir is None and checkpoint is None:
-            spark.sql("SELECT TIMESTAMP '9999-01-01 00:00:00' AS tick").write.mode("append").parquet(ticks)
-            drain(file_sink(joined(), out, ck))
+    calls = ops.decode_calls(feed).withColumn("_time", epoch_timestamp("handling_ms")).where(arrives_in_time("_time", delay))
+    busy = busy_events(stream_table(spark, tables_dir, "agent_status", max_files_per_trigger)).withColumnRenamed("phone_nbr", "phone")
+    events = pickup_calls(calls).drop("handling_at").unionByName(busy, allowMissingColumns=True)
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        waiting, _ = outputs.before(batch_id)
+        # Written first, as they are read several times, and by a session that sizes its shuffles by the data.
+        staged = run_folder(spark, "pickup-batch")
+        write_table(batch, staged)
+        known = read_written(spark, staged).withColumn("fresh", F.lit(True)).unionByName(waiting.withColumn("fresh", F.lit(False)))
+        latest = known.agg(F.max(epoch_timestamp("handling_ms")).alias("call"), F.max("busy_at").alias("busy"))
+        both = F.col("call").isNotNull() & F.col("busy").isNotNull()
+        settled = latest.select(F.unix_millis(F.when(both, F.least("call", "busy") - F.expr(f"INTERVAL {delay}")))).first()[0]
+        outputs.write(batch_id, join_waiting(known, bound_ms, NOTHING_SETTLED if settled is None else settled), settled)
+
+    drain_batches(events, ck, join)
+    if out_dir is None and checkpoint is None:
+        last = outputs.last_batch()
+        waiting, settled = outputs.before(last + 1)
+        outputs.write(last + 1, join_waiting(waiting.withColumn("fresh", F.lit(False)), bound_ms, None), settled)
     write_late_calls(spark, tables_dir, "handling_ms", delay, f"{out}-late", f"{ck}-late")
-    return spark.read.parquet(out)
+    return outputs.results(JOINED)
 
 
 def line_relay_to_topic(
