@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from callstream.session import table_is_single_file, table_path
+from callstream.session import local_path, table_is_single_file, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,11 +28,12 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def spread_stream(spark: SparkSession, stream: DataFrame, single_file: bool) -> DataFrame:
-    """Spread the rows of a stream read from one file over all cores (see ``spread_input``)."""
-    if single_file:
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+def spread_stream(spark: SparkSession, stream: DataFrame, file_bytes: int) -> DataFrame:
+    """Spread the rows of a stream read from one file over all cores, or more tasks if the file is large."""
+    return stream.repartition(max(spark.sparkContext.defaultParallelism, -(-file_bytes // TASK_BYTES)))
+
+
+TASK_BYTES = 64 << 20  # of a file, for one task
 
 
 # Most input that one micro-batch of a stream takes, so that a backlog is not held in state at once.
@@ -61,5 +64,5 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger or MAX_BATCH_BYTES)
     if table_is_single_file(tables_dir, name):
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-        return spread_stream(spark, stream, spread)
+        return spread_stream(spark, stream, os.path.getsize(local_path(table_path(tables_dir, name)))) if spread else stream
     return reader.parquet(table_path(tables_dir, name))

@@ -440,10 +440,10 @@ def json_relay_to_topic(
 ) -> DataFrame:
     """Relay lines as normalized JSON to a topic; invalid lines go to a reject output.
 
-    Each micro-batch writes its relayed records, a delivery log (record_id,
-    value) and its rejects (record_id, original value) in folders keyed by
-    batch id, so a retried batch replaces its own output. A Kafka topic gets
-    at-least-once delivery instead.
+    Each micro-batch writes its checked lines once, to a folder of its own that a retried
+    batch replaces: ``output=delivered`` is the delivery log (record_id and normalized
+    value), ``output=rejected`` holds the rest (record_id and original value). The
+    records are made from the log. A Kafka topic gets at-least-once delivery instead.
     """
     out, ck = folders(spark, "json_relay", out_dir, checkpoint)
     target = Topic(topic, bootstrap_servers, f"{out}/topics")
@@ -452,25 +452,23 @@ def json_relay_to_topic(
         "record_id", "value", ok.alias("ok"), normalized.alias("normalized")
     )
 
+    def delivered(batch: str) -> DataFrame:
+        lines = spark.read.schema("record_id long, value string, output string").parquet(f"{out}/lines/{batch}")
+        return lines.where("output = 'delivered'").select("record_id", "value")
+
     def relay(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            good = batch.where("ok").select("record_id", F.col("normalized").alias("value"))
-            good.write.mode("overwrite").parquet(f"{out}/delivered/batch={batch_id}")
-            delivered = spark.read.parquet(f"{out}/delivered/batch={batch_id}")
-            records = keyless_records(delivered, topic)
-            if bootstrap_servers:
-                write_topic(records, target)
-            else:
-                records.write.mode("overwrite").parquet(f"{target.folder}/batch={batch_id}")
-            batch.where(~F.col("ok")).select("record_id", "value").write.mode("overwrite").parquet(
-                f"{out}/rejected/batch={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        value = F.when(F.col("ok"), F.col("normalized")).otherwise(F.col("value")).alias("value")
+        output = F.when(F.col("ok"), "delivered").otherwise("rejected").alias("output")
+        lines = batch.select("record_id", value, output)
+        lines.write.mode("overwrite").partitionBy("output").parquet(f"{out}/lines/batch={batch_id}")
+        records = keyless_records(delivered(f"batch={batch_id}"), topic)
+        if bootstrap_servers:
+            write_topic(records, target)
+        else:
+            records.write.mode("overwrite").parquet(f"{target.folder}/batch={batch_id}")
 
     drain(checked.writeStream.option("checkpointLocation", ck).foreachBatch(relay))
-    return spark.read.parquet(f"{out}/delivered").select("record_id", "value")
+    return delivered("")
 
 
 def topic_to_file(
