@@ -28,6 +28,18 @@ def _blocks(first: Column, last: Column, levels: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), edges))
 
 
+TASK_INTERVALS = 200_000
+
+
+def in_small_tasks(intervals: DataFrame) -> DataFrame:
+    """The intervals in tasks of about ``TASK_INTERVALS``: each becomes some twenty blocks, which a task sorts in memory."""
+    folder = run_folder(intervals.sparkSession, "intervals")
+    write_table(intervals, folder)
+    stored = read_written(intervals.sparkSession, folder)
+    tasks = -(-stored.count() // TASK_INTERVALS)
+    return stored.repartition(tasks) if tasks > stored.rdd.getNumPartitions() else stored
+
+
 def best_at_instants(intervals: DataFrame, instants: DataFrame, begin: str, end: str, order: list[str], step_ms: int) -> DataFrame:
     """For each instant, the first in ``order`` of the intervals with ``begin`` <= instant < ``end``.
 
@@ -44,7 +56,7 @@ def best_at_instants(intervals: DataFrame, instants: DataFrame, begin: str, end:
         return F.floor((inside - low + step_ms - 1) / step_ms)
 
     columns = [*order, *[c for c in intervals.columns if c not in order]]
-    blocks = intervals.where((F.col(begin) <= high) & (F.col(end) > low)).select(
+    blocks = in_small_tasks(intervals.where((F.col(begin) <= high) & (F.col(end) > low))).select(
         F.struct(*columns).alias("best"),
         F.inline(_blocks(steps_before(F.col(begin)), steps_before(F.col(end)), ((high - low) // step_ms + 1).bit_length())),
     )

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from callstream.operators import timeline
 from callstream.operators.timeline import best_at_instants
 
 CALLS = "record_id long, from_ms long, to_ms long"
@@ -31,3 +32,9 @@ def test_nothing_to_look_up(spark):
     calls, instants = spark.createDataFrame([(1, 0, 5)], CALLS), spark.createDataFrame([(7,)], "at_ms long")
     for intervals, at in ((calls, instants), (calls.limit(0), instants), (calls, instants.limit(0))):
         assert best_at_instants(intervals, at, "from_ms", "to_ms", ["to_ms"], 1).collect() == []
+
+
+def test_many_intervals_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "TASK_INTERVALS", 10)
+    spread = timeline.in_small_tasks(spark.range(995).coalesce(1))
+    assert spread.count() == 995 and max(spread.rdd.glom().map(len).collect()) <= 11
