@@ -26,7 +26,24 @@ MEMORY_CHARS = 48
 # character classes, or its Unicode version, may sort differently.
 PRE_TOKENS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 UNSETTLED = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0530\u2010-\u2050\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
-CLOSING = re.compile(r"(?<=[^\W_\u0130])[.,](?=\s)")  # U+0130 ends in a combining mark when folded
+CLOSING = re.compile(r"[.,](?=\s)(?<=[^\W_\u0130].)")  # U+0130 ends in a combining mark when folded
+
+# A tokenizer with these rules lower-cases a word of these characters, and splits it into these parts.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
+PLAIN_WORD = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+WORD_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+
+# Byte-level vocabularies write a byte as the character of that number, or as one from 256 on where that is none to be seen.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(HIDDEN_BYTES)}
 
 
 def tokenizer_path(name: str) -> str:
@@ -51,6 +68,7 @@ class Units:
             raise ValueError(f"{path}: only tokenizers that drop white space are supported")
         self.folds = '"Lowercase"' in json.dumps(settings["normalizer"])
         self.added = re.compile("(" + "|".join(re.escape(token["content"]) for token in added) + ")") if added else None
+        self.merges = self.tokenizer.model if all(settings[part] == rules for part, rules in WORD_RULES.items()) else None
 
     def __call__(self, text: str) -> list[str]:
         if not self.byte_level:
@@ -75,6 +93,12 @@ class Units:
         return PRE_TOKENS.findall(text)
 
     def encode(self, unit: str) -> list[int]:
+        """The ids of a unit. The parts of a plain word go straight to the tokenizer's merges."""
+        if self.merges and PLAIN_WORD.fullmatch(unit) and not (self.added and self.added.search(unit)):
+            parts = WORD_PARTS.findall(unit.lower())
+            if not unit.isascii():
+                parts = [part.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS) for part in parts]
+            return [token.id for part in parts for token in self.merges.tokenize(part)]
         return self.tokenizer.encode(unit, add_special_tokens=False).ids
 
 
