next_call_to_end_timeline: shuffle less to match instants with calls

Symptom: The query shuffled 817 MB for 2.0 million call lines (0.06 GB of input).
Evidence: Calls were dealt out at random, so each task produced nearly every block of time and 312 MB of blocks were shuffled. Then each instant was copied once per block size for the join (245 MB read) and its matches were shuffled again (191 MB).
Fix: Tasks get calls that are neighbours in time and merge their common blocks before the shuffle. Blocks and instants then meet in stretches of 1024 steps, where a window finds the blocks around each instant; only whole stretches are joined with longer blocks. Tasks hold at most about 150,000 calls instead of 200,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2247 -> 1739 s, shuffle 5.20 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.75 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 621 -> 268 MB; at 6 GB of input CPU 10637 -> 8253 s, shuffle 25.74 -> 4.21 GB, spill 0.75 -> 0.00 GB, read 7.28 -> 9.58 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 621 -> 537 MB; with hot keys, at 1 GB of input CPU 2107 -> 1766 s, shuffle 5.20 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.75 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 621 -> 268 MB.

@@ -3,12 +3,13 @@
 The time line is cut into blocks of 1, 2, 4, ... steps. An interval is the union of a
 few such blocks (about twice the logarithm of its length), and an instant lies in one
 block of each size. So the best interval of each block is found first, and an instant
-then only compares the blocks around it.
+then only compares the blocks around it. Instants and blocks meet in stretches of the time
+line, so that neither is copied to find the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstream.session import run_folder
@@ -28,16 +29,30 @@ def _blocks(first: Column, last: Column, levels: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), edges))
 
 
-TASK_INTERVALS = 200_000
+TASK_INTERVALS = 150_000
+STRETCH = 10  # the size of a stretch: 1024 steps
 
 
-def in_small_tasks(intervals: DataFrame) -> DataFrame:
-    """The intervals in tasks of about ``TASK_INTERVALS``: each becomes some twenty blocks, which a task sorts in memory."""
+def in_small_tasks(intervals: DataFrame, *order: str) -> DataFrame:
+    """The intervals in tasks of about ``TASK_INTERVALS``: each becomes some twenty blocks, which a task sorts in memory.
+
+    With ``order``, a task gets neighbours in that order.
+    """
     folder = run_folder(intervals.sparkSession, "intervals")
     write_table(intervals, folder)
     stored = read_written(intervals.sparkSession, folder)
     tasks = -(-stored.count() // TASK_INTERVALS)
-    return stored.repartition(tasks) if tasks > stored.rdd.getNumPartitions() else stored
+    if tasks <= stored.rdd.getNumPartitions():
+        return stored
+    return stored.repartitionByRange(tasks, *order) if order else stored.repartition(tasks)
+
+
+def _best_of_stretches(best: DataFrame, stretches: DataFrame, levels: int) -> DataFrame:
+    """For each stretch, the best interval of the blocks that cover all of it."""
+    sizes = range(STRETCH, max(STRETCH, levels) + 1)
+    around = F.array(*[F.struct(F.lit(size).alias("size"), F.shiftright("stretch", size - STRETCH).alias("block")) for size in sizes])
+    wide = best.where(F.col("size") >= STRETCH)
+    return stretches.select("stretch", F.inline(around)).join(wide, ["size", "block"]).groupBy("stretch").agg(F.min("best").alias("best"))
 
 
 def best_at_instants(intervals: DataFrame, instants: DataFrame, begin: str, end: str, order: list[str], step_ms: int) -> DataFrame:
@@ -47,7 +62,10 @@ def best_at_instants(intervals: DataFrame, instants: DataFrame, begin: str, end:
     of the interval; instants without one give no row. All times are epoch ms.
     """
     spark = intervals.sparkSession
-    low, high = instants.agg(F.min("at_ms"), F.max("at_ms")).first()
+    folder = run_folder(spark, "instants")
+    write_table(instants.select("at_ms").where("at_ms IS NOT NULL").distinct(), folder)
+    asked = read_written(spark, folder)
+    low, high = asked.agg(F.min("at_ms"), F.max("at_ms")).first()
     if low is None:
         return intervals.withColumn("at_ms", F.lit(0).cast("long")).limit(0)
 
@@ -55,18 +73,31 @@ def best_at_instants(intervals: DataFrame, instants: DataFrame, begin: str, end:
         inside = F.greatest(F.lit(low), F.least(ms, F.lit(high + step_ms)))
         return F.floor((inside - low + step_ms - 1) / step_ms)
 
+    levels = ((high - low) // step_ms + 1).bit_length()
     columns = [*order, *[c for c in intervals.columns if c not in order]]
-    blocks = in_small_tasks(intervals.where((F.col(begin) <= high) & (F.col(end) > low))).select(
+    # Neighbours in time share most blocks, which a task then merges before they are shuffled.
+    blocks = in_small_tasks(intervals.where((F.col(begin) <= high) & (F.col(end) > low)), begin, *order).select(
         F.struct(*columns).alias("best"),
-        F.inline(_blocks(steps_before(F.col(begin)), steps_before(F.col(end)), ((high - low) // step_ms + 1).bit_length())),
+        F.inline(_blocks(steps_before(F.col(begin)), steps_before(F.col(end)), levels)),
     )
     folder = run_folder(spark, "busy-blocks")
     write_table(blocks.groupBy("size", "block").agg(F.min("best").alias("best")), folder)
     best = read_written(spark, folder)
-    sizes = [row["size"] for row in best.select("size").distinct().collect()]  # at most 64
-    if not sizes:
-        return intervals.withColumn("at_ms", F.lit(0).cast("long")).limit(0)
+
     step = F.floor((F.col("at_ms") - low) / step_ms)
-    around = F.array(*[F.struct(F.lit(size).alias("size"), F.shiftright(step, size).alias("block")) for size in sizes])
-    found = instants.select("at_ms", F.inline(around)).join(best, ["size", "block"]).groupBy("at_ms").agg(F.min("best").alias("best"))
-    return found.select("at_ms", "best.*")
+    asked = asked.select("at_ms", step.alias("step"), F.shiftright(step, STRETCH).alias("stretch"))
+    first_step = F.call_function("shiftleft", "block", "size")
+    inside = best.where(F.col("size") < STRETCH).select(first_step.alias("step"), F.shiftright(first_step, STRETCH).alias("stretch"), "size", "best")
+    covering = _best_of_stretches(best, asked.select("stretch").distinct(), levels)
+    covering = covering.select(F.shiftleft("stretch", STRETCH).alias("step"), "stretch", F.lit(STRETCH).alias("size"), "best")
+
+    # The block of a size around an instant can only be the last one that began by then.
+    so_far = Window.partitionBy("stretch").orderBy("step", F.col("at_ms").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+
+    def around(size: int) -> Column:
+        latest = F.last(F.when(F.col("size") == size, F.struct("step", "best")), ignorenulls=True).over(so_far)
+        return F.when(latest["step"] + (1 << size) > F.col("step"), latest["best"])
+
+    met = inside.unionByName(covering).unionByName(asked, allowMissingColumns=True)
+    found = met.select("at_ms", F.array_min(F.array(*[around(size) for size in range(STRETCH + 1)])).alias("best"))
+    return found.where("at_ms IS NOT NULL AND best IS NOT NULL").select("at_ms", "best.*")
