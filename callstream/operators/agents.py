@@ -9,7 +9,7 @@ begins; only the first interval of each person in a stretch is then traced back
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -51,33 +51,45 @@ def assign_free(intervals: DataFrame, key: str, begin: str, end: str, name: str
         return idle
 
     begins = number_records(busy, begin, name="_begin")
-    write_table(number_records(begins, end, name="_end"), f"{folder}/numbered")
-    numbered = read_written(spark, f"{folder}/numbered")
-    before = numbered.select(F.col("_begin").alias("_before"), (F.col("_end") + people).alias("_begin"))
-    links = numbered.select("_begin").join(before, "_begin", "left")
+    numbered = number_records(begins, end, name="_end")
+    # The last to end are linked to numbers that no interval has; these drop out when the numbers are looked up again.
+    links = numbered.select((F.col("_end") + people).alias("_begin"), F.col("_begin").alias("_before"))
+    links = links.union(spark.range(1, people + 1).select("id", F.lit(None).cast("long")))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(numbers: Iterable, heads: Iterable, earlier: Iterable) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (numbers, heads, earlier)], ["_begin", "_head", "_before"])
+
+        def latest() -> pa.RecordBatch:  # the last interval of each person in the stretch, with its head and no number of its own
+            return table([None] * len(firsts), firsts.values(), firsts)
+
         part, firsts = None, {}
         for batch in batches:
-            heads, earlier = [], []
+            numbers, heads, earlier = [], [], []
             for number, link, inside in zip(*(column.to_pylist() for column in batch.columns)):
                 if inside != part:
+                    yield latest()
                     part, firsts = inside, {}
                 head = firsts.pop(link, None)  # each interval has one successor, so only the latest of each person is kept
+                numbers.append(number)
                 heads.append(head or number)
                 earlier.append(None if head else link)
                 firsts[number] = heads[-1]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(heads, pa.int64()), pa.array(earlier, pa.int64())], ["_begin", "_head", "_before"])
+            yield table(numbers, heads, earlier)
+        yield latest()
 
     parts = links.withColumn("_part", F.floor(F.col("_begin") / stretch)).repartition("_part").sortWithinPartitions("_part", "_begin")
     write_table(parts.mapInArrow(follow, "_begin long, _head long, _before long"), f"{folder}/followed")
     followed = read_written(spark, f"{folder}/followed")
 
     # The heads of all stretches; one that goes on from an earlier stretch points to the head there.
-    heads = followed.where("_begin = _head").select("_head", F.col("_before").alias("_link"))
-    towards = followed.select(F.col("_begin").alias("_link"), F.col("_head").alias("_to"))
+    write_table(followed.where("_begin IS NULL OR _begin = _head"), f"{folder}/ends")
+    ends = read_written(spark, f"{folder}/ends")
+    heads = ends.where("_begin IS NOT NULL").select("_head", F.col("_before").alias("_link"))
+    towards = ends.where("_begin IS NULL").select(F.col("_before").alias("_link"), F.col("_head").alias("_to"))
     heads = heads.join(towards, "_link", "left").select("_head", F.coalesce("_to", "_head").alias("_to"))
-    for step in range((numbered.count() // stretch).bit_length()):  # each step doubles how far back a head points
+    last = ends.agg(F.max("_head")).first()[0]
+    for step in range((last // stretch).bit_length()):  # each step doubles how far back a head points
         write_table(heads, f"{folder}/heads-{step}")
         heads = read_written(spark, f"{folder}/heads-{step}")
         further = heads.select(F.col("_head").alias("_to"), F.col("_to").alias("_further"))

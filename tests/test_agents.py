@@ -8,8 +8,10 @@ from collections import defaultdict
 
 import pytest
 
+from callstream.operators import agents
 from callstream.operators.agents import assign_free
 from callstream.plans import reports
+from callstream.sinks.files import write_table
 
 CALLS = "id long, begin long, finish long"
 
@@ -41,6 +43,27 @@ def test_nobody_has_two_calls_at_once(spark, stretch, span):
     check(calls, {r.id: r.agent_no for r in found.collect()})
 
 
+def test_only_the_ends_of_stretches_are_traced_back(spark, monkeypatch):
+    written = {}
+
+    def write(df, path):
+        write_table(df, path)
+        written[path.rsplit("/", 1)[1]] = spark.read.parquet(path).count()
+
+    monkeypatch.setattr(agents, "write_table", write)
+    calls = {i: (10 * i, 10 * i + 25) for i in range(1000)}  # three agents take turns
+    rows = spark.createDataFrame([(i, *times) for i, times in calls.items()], CALLS)
+    check(calls, {r.id: r.agent_no for r in assign_free(rows, "id", "begin", "finish", stretch=100).collect()})
+    assert [name for name, count in written.items() if count >= 1000] == ["followed"]
+
+
+def test_repeated_and_missing_keys_keep_their_rows(spark):
+    rows = spark.createDataFrame([(1, 0, 10), (1, 0, 10), (None, 10, 20), (2, 5, 5), (3, None, 7), (4, 7, None)], CALLS)
+    found = assign_free(rows, "id", "begin", "finish").collect()
+    assert sorted((r.id or 0, r.begin) for r in found) == [(0, 10), (1, 0), (1, 0), (2, 5)]
+    assert {r.agent_no for r in found if r.id == 1} == {1, 2}
+
+
 def test_calls_without_length_and_no_calls(spark):
     rows = spark.createDataFrame([(1, 5, 5), (2, 5, 5)], CALLS)
     assert [r.agent_no for r in assign_free(rows, "id", "begin", "finish").collect()] == [1, 1]
