lost_lifecycle_events: shuffle calls instead of their single events

Symptom: The query shuffled 449 MB for 2.0 million call lines and 1.2 million lifecycle events (0.08 GB of input).
Evidence: Each call was split into three events before the shuffle that looks them up (140 MB), and all of these were shuffled again to bring each call's events together (173 MB).
Fix: Calls and events meet by phone and quarter of a day. Calls are split into events only after that shuffle and folded back into one row before the next one. A phone with very many calls is still spread over its quarter days.
Effect: at 1 GB of input CPU 1148 -> 1011 s, shuffle 4.71 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 285 -> 369 MB; at 6 GB of input CPU 5098 -> 4120 s, shuffle 28.67 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 64 -> 70 s, peak JVM execution memory of a task 403 -> 671 MB; with hot keys, at 1 GB of input CPU 1082 -> 1017 s, shuffle 4.68 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 285 -> 369 MB.

@@ -199,10 +199,11 @@ def rebuild_calls(
     return agg.select(*out, "waiting_time", "duration")
 
 
-def calls_to_events(typed: DataFrame, id_col: str = "record_id") -> DataFrame:
+def calls_to_events(typed: DataFrame, id_col: str = "record_id", keep: Iterable[str] = ()) -> DataFrame:
     """One lifecycle event per non-null instant of each call: Enter, Handling, Ended."""
     stacked = typed.select(
         id_col,
+        *keep,
         "phone",
         F.inline(
             F.array(

@@ -18,7 +18,7 @@ from callstream.operators.joins import interval_join
 from callstream.operators.windows import MS_PER_MINUTE, kpi_measures
 from callstream.plans.lifecycle import DECODE_AGENT_STATUS_SQL, PHONE_PATTERN, checked_agent_status, lifecycle_reason
 from callstream.plans.records import TYPED_CALLS_CTE
-from callstream.session import run_folder, use_utc
+from callstream.session import run_folder, session_setting, use_utc
 from callstream.sinks.files import read_written, sink_text, write_table
 from callstream.sources.tables import read_table, spread_input
 
@@ -220,15 +220,31 @@ def lost_lifecycle_events(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     They are also written to ``out_dir`` (a new folder by default) as JSON lines with
     the keys PhoneNbr, Event and TimeStampLong, ready to be sent again.
+
+    Calls and events meet by phone and quarter of a day, so most calls are shuffled once
+    for this and only become three events where these are looked up.
     """
-    expected = ops.calls_to_events(real_calls(spark, tables_dir))
+    calls = real_calls(spark, tables_dir).select("record_id", "phone", *INSTANTS)
+    slots = F.array_distinct(F.array(*[_slot(ms, DAY_MS // 4) for ms in INSTANTS]))
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # smaller ones, as each call becomes three rows to sort
+    calls = calls.withColumn("slot", F.explode(slots)).repartition(tasks, "phone", "slot")
+    expected = ops.calls_to_events(calls, keep=("slot", *INSTANTS)).where(F.col("slot") == _slot("event_ms", DAY_MS // 4))
     present = read_table(spark, tables_dir, "lifecycle_feed").where(lifecycle_reason().isNull()).select(
         F.col("phone_nbr").alias("phone"), "event", F.col("time_stamp_long").alias("event_ms"), F.lit(True).alias("present")
     ).distinct()
-    lost = F.collect_list(F.when(F.col("present").isNull(), F.struct("event", "event_ms"))).alias("lost")
-    checked = expected.join(present, ["phone", "event", "event_ms"], "left").groupBy("record_id", "phone").agg(lost, F.count("present").alias("seen"))
+    present = present.withColumn("slot", _slot("event_ms", DAY_MS // 4)).repartition(tasks, "phone", "slot")
+    lost = [
+        F.max(F.when(F.col("present").isNull() & (F.col("event") == label), F.col("event_ms"))).alias(f"lost_{ms}")
+        for label, ms in zip(ops.EVENT_LABELS, INSTANTS)
+    ]
+    checked = expected.join(present, ["phone", "slot", "event", "event_ms"], "left").groupBy("record_id", "phone", "slot", *INSTANTS).agg(
+        *lost, F.max("present").alias("present")
+    )
+    seen = F.max("present").over(Window.partitionBy("record_id", "phone"))
+    partly = checked.select("record_id", "phone", *[F.col(f"lost_{ms}").alias(ms) for ms in INSTANTS], seen.alias("seen")).where("seen")
     staged = run_folder(spark, "lost_events")
-    write_table(checked.where("seen > 0").select("record_id", "phone", F.inline("lost")), staged)
+    with session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):  # phone and slot are enough
+        write_table(ops.calls_to_events(partly), staged)
     events = read_written(spark, staged)
     sink_text(events, ops.lifecycle_json(events), out_dir or run_folder(spark, "lost_events_jsonl"))
     return events

@@ -10,9 +10,12 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from callstream.plans import reports
-from tests.helpers import call_line, feed, ms, write_tables
+from callstream.session import session_setting
+from callstream.sinks.files import write_table
+from tests.helpers import LIFECYCLE_SCHEMA, at, call_line, feed, ms, write_tables
 from tests.test_expected_sql import duck, normalized
 
 START = 1_773_619_200_000  # 2026-03-16 00:00 UTC
@@ -69,6 +72,39 @@ def test_lost_events_sent_again_are_no_longer_lost(spark, dense, scratch):
     assert set(again.columns) == {"PhoneNbr", "Event", "TimeStampLong"} and again.count() == lost.count()
 
 
+def odd_lifecycle(spark, scratch):
+    """Made-up calls of one phone, two of them under the same record_id, and events that are repeated, wrong or empty."""
+    day = 86400
+    spans = {1: (0, 60, 3 * day), 2: (10, 10, 10), 3: (100, 200, 300), 4: (400, 500, 600)}
+    calls = feed(spark, [call_line(enter=ms(a), handling=ms(b), ended=ms(c)) for a, b, c in spans.values()])
+    calls = calls.withColumn("record_id", F.when(F.col("record_id") == 4, 3).otherwise(F.col("record_id")).cast("long"))
+    phone = "7315550123"
+    sent = [(phone, "Ended", ms(3 * day)), (phone, "Ended", ms(3 * day)), (phone, "Handling", ms(10)), (phone, "enter", ms(10)), (phone, "Enter", None), (None, "Enter", ms(0)), (phone, "Enter", ms(100))]
+    events = spark.createDataFrame([(i, *event, at(0)) for i, event in enumerate(sent)], LIFECYCLE_SCHEMA)
+    lost = {(1, "Enter", 0), (1, "Handling", 60), (2, "Enter", 10), (2, "Ended", 10), (3, "Handling", 200), (3, "Ended", 300), (3, "Enter", 400), (3, "Handling", 500), (3, "Ended", 600)}
+    return write_tables(spark, scratch, call_feed=calls, lifecycle_feed=events), sorted((i, event, ms(s)) for i, event, s in lost)
+
+
+def test_lost_events_of_long_calls_and_repeated_ids(spark, scratch):
+    tables, expected = odd_lifecycle(spark, scratch)
+    assert sorted((r.record_id, r.event, r.event_ms) for r in reports.lost_lifecycle_events(spark, tables).collect()) == expected
+
+
+def test_expected_events_are_looked_up_where_their_call_is(spark, dense, monkeypatch):
+    plans = []
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_table(df, path)
+
+    monkeypatch.setattr(reports, "write_table", write)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        reports.lost_lifecycle_events(spark, dense)
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert "SortMergeJoin" in plans[0] and len(shuffles) == 5
+    assert sum("event_ms" in line for line in shuffles) == 1  # only to drop repeated events of the feed
+
+
 def test_forecast_is_nearer_than_last_week_and_ignores_what_came_later(spark, data_root, scratch):
     tables = f"{data_root}/sf0.1"
     found = reports.forecast_call_volume(spark, tables).collect()
